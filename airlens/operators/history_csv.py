@@ -51,7 +51,7 @@ def parse(lines: DataFrame) -> DataFrame:
     header_ok = F.lit(True)
     for field in FIELDS:
         header_ok = header_ok & F.coalesce(F.col(f"_i_{field}") > 0, F.lit(False))
-    values = {f: F.when(header_ok, F.element_at("cells", F.greatest(F.col(f"_i_{f}"), F.lit(1)))) for f in FIELDS}
+    values = {f: F.when(header_ok, F.try_element_at("cells", F.greatest(F.col(f"_i_{f}"), F.lit(1)))) for f in FIELDS}
     any_empty = F.lit(False)
     for v in values.values():
         any_empty = any_empty | F.coalesce(v == "", F.lit(True))

@@ -90,22 +90,22 @@ def history_records(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     )
 
 
-def live_readings(messages: DataFrame, schemas: DataFrame) -> DataFrame:
+def live_readings(messages: DataFrame, schemas: DataFrame, dedup: bool = True) -> DataFrame:
     """Decoded live readings of the live topic, one row per well-formed position.
 
     The envelope's create time becomes ``message_time``; the record's own
-    ``timestamp`` text is kept and also read as ``reading_time``.
+    ``timestamp`` text is kept and also read as ``reading_time``. Streams pass
+    ``dedup=False`` and de-duplicate with their own state.
     """
     live = (messages.where(F.col("topic") == LIVE_TOPIC).drop("key")
             .withColumnRenamed("timestamp", "message_time"))
     decoded = decode(live, topic_layouts(schemas, [LIVE_TOPIC]), LIVE_FIELDS)
-    return dedup_positions(
-        decoded.where(F.col("reason").isNull()).select(
-            *POSITION, "message_time", "timestamp",
-            reading_time(F.col("timestamp")).alias("reading_time"),
-            "city", "pm25", "h", "t", "w",
-        )
+    readings = decoded.where(F.col("reason").isNull()).select(
+        *POSITION, "message_time", "timestamp",
+        reading_time(F.col("timestamp")).alias("reading_time"),
+        "city", "pm25", "h", "t", "w",
     )
+    return dedup_positions(readings) if dedup else readings
 
 
 def rejects(messages: DataFrame, schemas: DataFrame) -> DataFrame:
