@@ -142,3 +142,161 @@ def city_monthly_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_pm25_history(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     """One city's archived PM2.5 history, as the city page lists it."""
     return city_history(_archive(spark, data_dir), city)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables (registered as views under their names)
+# that state what the jobs above return; tests compare each job with its statement.
+
+# A median (or other statistic) text read as a number: trimmed, then a decimal
+# with optional sign, fraction and exponent; anything else is null.
+_NUM = ("CASE WHEN regexp_full_match(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), "
+        "'[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?') "
+        "THEN TRY_CAST(regexp_replace({x}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END")
+_M = _NUM.format(x="median")
+_POS = '"topic", "partition", "offset"'
+_ALERT_COLS = _POS + ', "date", country, city, specie, "count", "min", "max", median, variance'
+
+UNHEALTHY_PM25_DAYS_SQL = f"""
+SELECT {_ALERT_COLS} FROM aq_archive
+WHERE specie = 'pm25' AND {_M} > 60 AND {_M} < 120
+"""
+
+UNHEALTHY_PM25_TRUNCATED_SQL = f"""
+SELECT {_ALERT_COLS} FROM aq_archive
+WHERE specie = 'pm25'
+  AND regexp_full_match(median, '\\s*[+-]?\\d+(\\.\\d+)?\\s*')
+  AND TRY_CAST(regexp_extract(median, '^\\s*([+-]?\\d+)', 1) AS BIGINT) > 60
+  AND TRY_CAST(regexp_extract(median, '^\\s*([+-]?\\d+)', 1) AS BIGINT) < 120
+"""
+
+PM25_SEVERITY_BANDS_SQL = f"""
+SELECT {_POS}, "date", country, city, median, m AS median_value,
+       CASE WHEN m > 60 AND m < 120 THEN 'unhealthy' ELSE 'hazardous' END AS band
+FROM (SELECT *, {_M} AS m FROM aq_archive WHERE specie = 'pm25')
+WHERE (m > 60 AND m < 120) OR m > 120
+"""
+
+CITY_MONTHLY_PM25_SQL = f"""
+SELECT country, city, substr("date", 1, 7) AS month, count(*) AS "rows",
+       count(DISTINCT "date") AS days, avg(m) AS mean_median, min(m) AS min_median,
+       max(m) AS max_median
+FROM (SELECT *, {_M} AS m FROM aq_archive WHERE specie = 'pm25') WHERE m IS NOT NULL
+GROUP BY ALL
+"""
+
+COUNTRY_DAILY_PM25_SQL = f"""
+SELECT country, "date", count(*) AS "rows", count(DISTINCT city) AS cities,
+       avg(m) AS mean_median, max(m) AS max_median
+FROM (SELECT *, {_M} AS m FROM aq_archive WHERE specie = 'pm25') WHERE m IS NOT NULL
+GROUP BY ALL
+"""
+
+CITY_MONTH_ALERT_COUNTS_SQL = f"""
+SELECT country, city, substr("date", 1, 7) AS month, count(DISTINCT "date") AS pm25_days,
+       count(DISTINCT CASE WHEN m > 60 AND m < 120 THEN "date" END) AS unhealthy_days,
+       count(DISTINCT CASE WHEN m > 120 THEN "date" END) AS hazardous_days
+FROM (SELECT *, {_M} AS m FROM aq_archive WHERE specie = 'pm25') WHERE m IS NOT NULL
+GROUP BY ALL
+"""
+
+WORST_PM25_CITIES_MONTHLY_SQL = f"""
+SELECT month, CAST("rank" AS INTEGER) AS "rank", country, city, mean_median, days FROM (
+  SELECT *, rank() OVER (PARTITION BY month ORDER BY mean_median DESC) AS "rank" FROM (
+    SELECT country, city, substr("date", 1, 7) AS month, avg(m) AS mean_median,
+           count(DISTINCT "date") AS days
+    FROM (SELECT *, {_M} AS m FROM aq_archive WHERE specie = 'pm25') WHERE m IS NOT NULL
+    GROUP BY ALL))
+WHERE "rank" <= 10
+"""
+
+DAILY_REPORTING_CITIES_SQL = """
+SELECT "date", count(DISTINCT (country, city)) AS cities FROM aq_archive GROUP BY "date"
+"""
+
+SUMMARY_VALUE_AUDIT_SQL = f"""
+WITH v AS (
+  SELECT specie, "column", v, regexp_replace(v, '^\\s+|\\s+$', '', 'g') AS t
+  FROM (UNPIVOT (SELECT specie, "count", "min", "max", median, variance FROM aq_archive)
+        ON "count", "min", "max", median, variance INTO NAME "column" VALUE v))
+SELECT specie, "column", count(*) AS "rows",
+       count(*) FILTER (WHERE t = '') AS empty,
+       count(*) FILTER (WHERE lower(t) = 'nan') AS nan,
+       count(*) FILTER (WHERE {_NUM.format(x="v")} IS NOT NULL) AS numeric,
+       count(*) FILTER (WHERE t <> '' AND lower(t) <> 'nan' AND {_NUM.format(x="v")} IS NULL) AS other
+FROM v GROUP BY ALL
+"""
+
+SUMMARY_CONSISTENCY_VIOLATIONS_SQL = f"""
+WITH n AS (
+  SELECT *, {_NUM.format(x='"min"')} AS a, {_M} AS b, {_NUM.format(x='"max"')} AS c,
+         {_NUM.format(x='"count"')} AS k, {_NUM.format(x="variance")} AS s FROM aq_archive)
+SELECT {_POS}, 'order' AS rule, "min", median, "max", "count", variance FROM n
+WHERE a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL AND NOT (a <= b AND b <= c)
+UNION ALL
+SELECT {_POS}, 'count', "min", median, "max", "count", variance FROM n
+WHERE k IS NOT NULL AND (k <> floor(k) OR k < 1)
+UNION ALL
+SELECT {_POS}, 'variance', "min", median, "max", "count", variance FROM n WHERE s < 0
+"""
+
+ARCHIVE_REPEATED_RECORDS_SQL = """
+SELECT "date", country, city, specie, "count", "min", "max", median, variance, count(*) AS positions
+FROM aq_archive GROUP BY ALL HAVING count(*) >= 2
+"""
+
+GRAIN_CONFLICTS_SQL = """
+SELECT "date", country, city, specie, count(*) AS "rows",
+       count(DISTINCT ("count", "min", "max", median, variance)) AS records,
+       count(DISTINCT median) AS medians
+FROM aq_archive GROUP BY ALL HAVING count(*) >= 2
+"""
+
+UNKNOWN_CITIES_SQL = """
+SELECT country, city, count(*) AS "rows" FROM aq_archive a
+WHERE NOT EXISTS (SELECT 1 FROM aq_cities c WHERE c.country = a.country AND c.city = a.city)
+GROUP BY ALL
+"""
+
+WATCHLIST_FILTER_SQL = """
+SELECT * FROM aq_archive WHERE city IN (SELECT city FROM aq_cities WHERE polled)
+"""
+
+CITY_SPECIE_COVERAGE_SQL = """
+SELECT country, city, specie, min(d) AS first_date, max(d) AS last_date,
+       count(DISTINCT d) AS days, count(*) AS "rows",
+       CAST(date_diff('day', min(d), max(d)) + 1 - count(DISTINCT d) AS BIGINT) AS missing_days
+FROM (SELECT *, TRY_CAST("date" AS DATE) AS d FROM aq_archive
+      WHERE regexp_full_match("date", '\\d{4}-\\d{2}-\\d{2}'))
+WHERE d IS NOT NULL GROUP BY ALL
+"""
+
+SPECIE_LABEL_VARIANTS_SQL = """
+WITH l AS (SELECT specie, lower(regexp_replace(specie, '^\\s+|\\s+$', '', 'g')) AS canonical,
+                  count(*) AS "rows" FROM aq_archive GROUP BY specie)
+SELECT specie, canonical, "rows" FROM l
+WHERE canonical IN (SELECT canonical FROM l GROUP BY canonical HAVING count(*) > 1)
+"""
+
+CITY_PM25_HISTORY_SQL = f"""
+SELECT {_POS}, "date", country, city, specie, median FROM aq_archive
+WHERE specie = 'pm25' AND city = 'Velmora'
+"""
+
+UNHEALTHY_EPISODES_SQL = f"""
+WITH bad AS (
+  SELECT DISTINCT country, city, TRY_CAST("date" AS DATE) AS d FROM aq_archive
+  WHERE specie = 'pm25' AND {_M} > 60 AND regexp_full_match("date", '\\d{{4}}-\\d{{2}}-\\d{{2}}')),
+g AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY country, city ORDER BY d) AS INTEGER) AS grp
+      FROM bad WHERE d IS NOT NULL)
+SELECT country, city, min(d) AS start_date, max(d) AS end_date,
+       CAST(date_diff('day', min(d), max(d)) + 1 AS INTEGER) AS days
+FROM g GROUP BY country, city, grp
+"""
+
+DAILY_SPECIES_PIVOT_SQL = f"""
+SELECT "date", country, city,
+{", ".join(f"avg(CASE WHEN specie = '{s}' THEN m END) AS {s.replace('-', '_')}" for s in summaries.SPECIES)}
+FROM (SELECT *, {_M} AS m FROM aq_archive WHERE specie IN ({", ".join(f"'{s}'" for s in summaries.SPECIES)}))
+GROUP BY ALL
+"""

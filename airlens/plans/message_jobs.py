@@ -69,3 +69,41 @@ def live_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily PM2.5 medians against the archived history of the same city and day."""
     daily = live.daily_summary(messages.live_readings(*_inputs(spark, data_dir)))
     return live.reconcile(daily, read_table(spark, data_dir, ARCHIVE))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables (registered as views under their names).
+
+LATEST_SCHEMA_PER_SUBJECT_SQL = """
+SELECT DISTINCT subject, version, schema_id, "schema" FROM aq_schemas s
+WHERE version = (SELECT max(version) FROM aq_schemas t WHERE t.subject = s.subject)
+"""
+
+TOPIC_POSITION_AUDIT_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS positions, count(*) AS deliveries,
+       count(DISTINCT "offset") FILTER (WHERE n > 1) AS redelivered,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS gaps
+FROM (SELECT *, count(*) OVER (PARTITION BY topic, "partition", "offset") AS n FROM aq_messages)
+GROUP BY ALL
+"""
+
+LATE_MESSAGES_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM aq_messages),
+r AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM p)
+SELECT topic, "partition", "offset", "timestamp", reached,
+       epoch_us(reached) - epoch_us("timestamp") AS lag_us
+FROM r WHERE "timestamp" < reached
+"""
+
+MESSAGE_KEY_AUDIT_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset", "key" FROM aq_messages)
+SELECT topic, count(*) AS positions, count(*) FILTER (WHERE "key" IS NULL) AS null_keys,
+       count(*) FILTER (WHERE "key" IS NOT NULL AND NOT coalesce(regexp_full_match(
+           TRY_CAST("key" AS VARCHAR),
+           '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}'), false)) AS malformed_keys,
+       (SELECT count(*) FROM (SELECT "key" FROM p q WHERE q.topic = p.topic AND "key" IS NOT NULL
+                              GROUP BY "key" HAVING count(*) > 1)) AS reused_keys
+FROM p GROUP BY topic
+"""
