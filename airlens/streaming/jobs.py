@@ -184,8 +184,9 @@ def csv_files(spark: SparkSession, folder: str, base: str | None = None,
     files = reader.load(folder).select(F.col("_metadata.file_path").alias("path"), "value")
     name = F.col("path")
     if base:
-        prefix = "file://" + os.path.abspath(base).rstrip("/") + "/"
-        name = F.when(name.startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(name)
+        marker = os.path.abspath(base).rstrip("/") + "/"
+        at = F.instr(name, marker)
+        name = F.when(at > 0, F.expr(f"substring(path, instr(path, '{marker}') + {len(marker)})")).otherwise(name)
     return files.select(name.alias("file_name"),
                         F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
