@@ -65,43 +65,49 @@ def layout_from_schema(schema_text: str) -> Layout:
 # ---------------------------------------------------------------- encoding
 
 
-def _varint_of_length(n: Column) -> Column:
-    """The zig-zag varint bytes of a non-negative length."""
-    z = n.cast("long") * 2
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _varint_sql(length: str) -> str:
+    """SQL for the zig-zag varint bytes of a non-negative length (up to MAX_VARINT_BYTES bytes)."""
+    z = f"(CAST({length} AS BIGINT) * 2)"
     parts = []
     for k in range(MAX_VARINT_BYTES):
-        group = F.shiftright(z, 7 * k).bitwiseAND(127)
-        more = F.shiftright(z, 7 * (k + 1)) > 0
-        byte = F.when(more, group.bitwiseOR(128)).otherwise(group)
-        hex_byte = F.lpad(F.hex(byte), 2, "0")
-        if k == 0:
-            parts.append(hex_byte)
-        else:
-            parts.append(F.when(F.shiftright(z, 7 * k) > 0, hex_byte).otherwise(F.lit("")))
-    return F.unhex(F.concat(*parts))
+        group = f"(shiftright({z}, {7 * k}) & 127)"
+        more = f"shiftright({z}, {7 * (k + 1)}) > 0"
+        byte = f"lpad(hex(CASE WHEN {more} THEN {group} | 128 ELSE {group} END), 2, '0')"
+        parts.append(byte if k == 0 else f"CASE WHEN shiftright({z}, {7 * k}) > 0 THEN {byte} ELSE '' END")
+    return f"unhex(concat({', '.join(parts)}))"
 
 
-def encode_string(c: Column) -> Column:
-    """Avro encoding of a non-null string: varint byte length, then the UTF-8 bytes."""
-    raw = c.cast("binary")
-    return F.concat(_varint_of_length(F.octet_length(raw)), raw)
+def _string_sql(column: str) -> str:
+    raw = f"CAST({_q(column)} AS BINARY)"
+    return f"concat({_varint_sql(f'octet_length({raw})')}, {raw})"
 
 
-def encode_optional_string(c: Column) -> Column:
-    """Avro encoding of a ``["null", "string"]`` union."""
-    return F.when(c.isNull(), F.unhex(F.lit("00"))).otherwise(
-        F.concat(F.unhex(F.lit("02")), encode_string(c))
-    )
+def _field_sql(column: str, kind: str) -> str:
+    if kind == STRING:
+        return _string_sql(column)
+    return f"CASE WHEN {_q(column)} IS NULL THEN X'00' ELSE concat(X'02', {_string_sql(column)}) END"
 
 
-def encode_record(layout: Layout, source: dict[str, Column] | None = None) -> Column:
-    """Avro body of one record: the fields in layout order, taken from same-named columns."""
-    source = source or {}
-    parts = []
-    for name, kind in layout.fields:
-        c = source.get(name, F.col(name))
-        parts.append(encode_string(c) if kind == STRING else encode_optional_string(c))
-    return F.concat(*parts)
+def encode_string(column: str) -> Column:
+    """Avro encoding of a non-null string column: varint byte length, then the UTF-8 bytes."""
+    return F.expr(_string_sql(column))
+
+
+def encode_optional_string(column: str) -> Column:
+    """Avro encoding of a ``["null", "string"]`` union column."""
+    return F.expr(_field_sql(column, OPTIONAL_STRING))
+
+
+def encode_record(layout: Layout) -> Column:
+    """Avro body of one record from the same-named columns, fields in layout order.
+
+    The whole body is one SQL expression, so it crosses to the JVM in a single call.
+    """
+    return F.expr("concat(" + ", ".join(_field_sql(n, k) for n, k in layout.fields) + ")")
 
 
 def frame(schema_id: int, body: Column) -> Column:
