@@ -81,13 +81,16 @@ def reading_time(c: Column) -> Column:
 
 
 def history_records(messages: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Decoded daily summaries of the history topic, one row per well-formed position."""
-    hist = messages.where(F.col("topic") == HISTORY_TOPIC).drop("key")
+    """Decoded daily summaries of the history topic, one row per well-formed position.
+
+    Positions are de-duplicated before decoding: the shuffle on position is needed
+    anyway, duplicates are not decoded twice, and the decoder then runs with the
+    shuffle's parallelism whatever the layout of the landed files.
+    """
+    hist = dedup_positions(messages.where(F.col("topic") == HISTORY_TOPIC).drop("key"))
     decoded = decode(hist, topic_layouts(schemas, [HISTORY_TOPIC]), HISTORY_FIELDS)
-    return dedup_positions(
-        decoded.where(F.col("reason").isNull())
-        .select(*POSITION, "timestamp", "schema_id", *HISTORY_FIELDS)
-    )
+    return (decoded.where(F.col("reason").isNull())
+            .select(*POSITION, "timestamp", "schema_id", *HISTORY_FIELDS))
 
 
 def live_readings(messages: DataFrame, schemas: DataFrame, dedup: bool = True) -> DataFrame:
@@ -99,13 +102,14 @@ def live_readings(messages: DataFrame, schemas: DataFrame, dedup: bool = True) -
     """
     live = (messages.where(F.col("topic") == LIVE_TOPIC).drop("key")
             .withColumnRenamed("timestamp", "message_time"))
+    if dedup:
+        live = dedup_positions(live)
     decoded = decode(live, topic_layouts(schemas, [LIVE_TOPIC]), LIVE_FIELDS)
-    readings = decoded.where(F.col("reason").isNull()).select(
+    return decoded.where(F.col("reason").isNull()).select(
         *POSITION, "message_time", "timestamp",
         reading_time(F.col("timestamp")).alias("reading_time"),
         "city", "pm25", "h", "t", "w",
     )
-    return dedup_positions(readings) if dedup else readings
 
 
 def rejects(messages: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -171,8 +175,8 @@ def key_audit(messages: DataFrame) -> DataFrame:
 def schema_usage(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     """Per topic and schema id of decoded positions: count, time span and offset span."""
     layouts = topic_layouts(schemas, [HISTORY_TOPIC, LIVE_TOPIC])
-    decoded = decode(messages.drop("key"), layouts, [])
-    ok = dedup_positions(decoded.where(F.col("reason").isNull()).select(*POSITION, "timestamp", "schema_id"))
+    decoded = decode(dedup_positions(messages.drop("key")), layouts, [])
+    ok = decoded.where(F.col("reason").isNull()).select(*POSITION, "timestamp", "schema_id")
     return ok.groupBy("topic", "schema_id").agg(
         F.count(F.lit(1)).alias("positions"), F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"), F.min("offset").alias("min_offset"),
