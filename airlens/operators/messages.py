@@ -70,7 +70,10 @@ def decode(messages: DataFrame, layouts: dict[str, dict[int, Layout]],
         out["schema_id"] = out["schema_id"].astype("Int32")
         return out
 
-    return messages.withColumn("_decoded", _decode("topic", "value")).select(
+    # Marked non-deterministic so that the optimizer never copies the UDF into a pushed
+    # filter: each value is decoded exactly once, whatever is selected or filtered later.
+    decoder = _decode.asNondeterministic()
+    return messages.withColumn("_decoded", decoder("topic", "value")).select(
         *messages.columns, *[F.col("_decoded")[n].alias(n) for n in names])
 
 

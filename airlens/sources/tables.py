@@ -22,8 +22,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Batch read of one Parquet table of a data folder, spread over the cluster's cores."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A table landed as a few files with large row groups is otherwise read, parsed and
+    decoded by a handful of tasks while the other cores idle. Large inputs already
+    have more splits than cores and pass through unchanged. Filters and column pruning
+    are still applied before the rows move.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
