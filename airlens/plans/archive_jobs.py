@@ -300,3 +300,54 @@ SELECT "date", country, city,
 FROM (SELECT *, {_M} AS m FROM aq_archive WHERE specie IN ({", ".join(f"'{s}'" for s in summaries.SPECIES)}))
 GROUP BY ALL
 """
+
+CITY_NAME_VARIANTS_SQL = """
+WITH l AS (SELECT country, city,
+                  regexp_replace(nfc_normalize(city), '^\\s+|\\s+$', '', 'g') AS canonical,
+                  count(*) AS "rows" FROM aq_archive GROUP BY country, city)
+SELECT country, city, canonical, "rows" FROM l
+WHERE (country, canonical) IN (SELECT (country, canonical) FROM l GROUP BY country, canonical
+                               HAVING count(*) > 1)
+"""
+
+
+def float32_sql(x: str) -> str:
+    t = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?') "
+            f"THEN TRY_CAST({t} AS FLOAT) "
+            f"WHEN lower({t}) IN ('nan', '+nan', '-nan') THEN CAST('NaN' AS FLOAT) "
+            f"WHEN lower({t}) IN ('infinity', '+infinity') THEN CAST('Infinity' AS FLOAT) "
+            f"WHEN lower({t}) = '-infinity' THEN CAST('-Infinity' AS FLOAT) END")
+
+
+SUMMARY_TYPED_SQL = f"""
+SELECT {_POS}, {", ".join(f'{float32_sql(chr(34) + c + chr(34))} AS "{c}"' for c in summaries.STATISTICS)},
+       specie, country, city
+FROM aq_archive
+"""
+
+
+def _avro_string_sql(x: str) -> str:
+    """Hex of the Avro encoding of a string: zig-zag varint byte length, then UTF-8 bytes."""
+    z = f"(strlen({x}) * 2)"
+    varint = (f"CASE WHEN {z} < 128 THEN printf('%02X', {z}) "
+              f"WHEN {z} < 16384 THEN printf('%02X%02X', ({z} & 127) | 128, {z} >> 7) "
+              f"WHEN {z} < 2097152 THEN printf('%02X%02X%02X', ({z} & 127) | 128, "
+              f"(({z} >> 7) & 127) | 128, {z} >> 14) "
+              f"ELSE printf('%02X%02X%02X%02X', ({z} & 127) | 128, (({z} >> 7) & 127) | 128, "
+              f"(({z} >> 14) & 127) | 128, {z} >> 21) END")
+    return f"({varint} || hex(encode({x})))"
+
+
+_SUMMARY_BODY = " || ".join(_avro_string_sql(f'"{c}"') for c in summaries.SUMMARY_FIELDS)
+
+ALERT_AVRO_ENCODE_SQL = f"""
+SELECT {_POS}, unhex({_SUMMARY_BODY}) AS value FROM aq_archive
+WHERE specie = 'pm25' AND {_M} > 60 AND {_M} < 120
+"""
+
+SUMMARY_AVRO_ENCODE_SQL = f"""
+SELECT {_POS}, unhex('0000000007' || {_SUMMARY_BODY}
+       || CASE WHEN station IS NULL THEN '00' ELSE '02' || {_avro_string_sql("station")} END) AS value
+FROM aq_archive
+"""

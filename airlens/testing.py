@@ -36,6 +36,8 @@ def _norm(v, digits: int):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item"):
         return v.item()
     return v
