@@ -96,3 +96,23 @@ def test_csv_stream_equals_batch(spark, tmp_path):
     batch = history_csv.normalize(spark.createDataFrame(table, "file_name string, line_no int, line string"))
     assert streamed == {tuple(r) for r in batch.collect()} and len(streamed) == 2
     assert jobs.read_batches(spark, rejects).count() == 1
+
+
+def test_csv_lines_numbered_across_splits(spark, tmp_path):
+    header = "Date,Country,City,Specie,count,min,max,median,variance"
+    lines = [header] + [f"2020-01-{1 + i % 28:02d},TR,City {i},pm25,{i},1,9,{i % 97},2\r" for i in range(3000)]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "big.csv").write_text("\n".join(lines), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        stream = jobs.csv_files(spark, str(tmp_path / "landing"), base=str(tmp_path))
+        rows, rejects = str(tmp_path / "rows"), str(tmp_path / "rejects")
+        jobs.ingest_csv(stream, rows, rejects, str(tmp_path / "ck"), available_now=True).awaitTermination()
+        got = {r["line_no"]: r["city"] for r in jobs.read_batches(spark, rows).collect()}
+        splits = spark.read.option("lineSep", "\n").text(str(tmp_path / "landing")).rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert splits > 10
+    assert got == {i + 2: f"City {i}" for i in range(3000)}
