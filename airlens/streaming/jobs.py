@@ -168,6 +168,27 @@ def feed_readings(responses_stream: DataFrame, readings_path: str, rejects_path:
     return _start(parsed.writeStream.foreachBatch(split), checkpoint, available_now, trigger)
 
 
+def land_feed_polls(spark: SparkSession, url: str, cities: list[str], path: str, checkpoint: str,
+                    interval_seconds: float = 30, partitions: int = 4,
+                    available_now: bool = False) -> StreamingQuery:
+    """Poll every city once per round and land the raw responses as Parquet.
+
+    ``cities`` is the watch list (for instance the polled rows of the city list); each
+    round fetches them in ``partitions`` parallel tasks. Landed responses are what
+    ``feed_readings`` streams and parses, so a bad body never stops the polling.
+    """
+    import json
+
+    from airlens.sources.feed_stream import FeedSource
+
+    spark.dataSource.register(FeedSource)
+    polls = (spark.readStream.format(FeedSource.name()).option("url", url)
+             .option("cities", json.dumps(cities)).option("interval_seconds", str(interval_seconds))
+             .option("partitions", str(partitions)).load())
+    return _start(polls.writeStream.format("parquet").option("path", path), checkpoint, available_now,
+                  None if available_now else f"{interval_seconds} seconds")
+
+
 # ---------------------------------------------------------------- CSV landing folder
 
 
