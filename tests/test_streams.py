@@ -38,7 +38,8 @@ def _land(spark, folder, name, records, layout=V1, sid=3):
 def _stream(spark, folder):
     schema = ("key binary, value binary, topic string, partition int, offset bigint, "
               "timestamp timestamp, timestampType int")
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", 1).parquet(folder))
 
 
 def test_alerts_restart_and_replay(spark, tmp_path):
@@ -116,3 +117,35 @@ def test_csv_lines_numbered_across_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert splits > 10
     assert got == {i + 2: f"City {i}" for i in range(3000)}
+
+
+LIVE = Layout(tuple((n, "string") for n in ["timestamp", "city", "pm25", "h", "t", "w"]))
+
+
+def _land_live(spark, folder, name, readings):
+    """Write live-topic messages (offset, epoch seconds, pm25) as one landed Parquet file."""
+    rows = [(o, str(ts), "Quito", p, "1", "1", "1") for o, ts, p in readings]
+    df = spark.createDataFrame(rows, "offset bigint, " + ", ".join(f"{n} string" for n in LIVE.names))
+    msgs = df.select(
+        F.lit(None).cast("binary").alias("key"), frame(5, encode_record(LIVE)).alias("value"),
+        F.lit("airq.live").alias("topic"), F.lit(0).alias("partition"), "offset",
+        F.lit(dt.datetime(2021, 1, 1)).alias("timestamp"), F.lit(0).alias("timestampType"))
+    msgs.coalesce(1).write.parquet(os.path.join(folder, name))
+
+
+def test_hourly_window_updated_by_late_reading(spark, tmp_path):
+    live_text = '{"type":"record","name":"r","fields":[' + ",".join(
+        f'{{"name":"{n}","type":"string"}}' for n in LIVE.names) + "]}"
+    schemas = spark.createDataFrame([("airq.live-value", 1, 5, live_text)],
+                                    "subject string, version int, schema_id int, schema string")
+    landing = str(tmp_path / "landing")
+    ten, eleven = 1609495200, 1609498800  # 2021-01-01 10:00 and 11:00 UTC
+    _land_live(spark, landing, "a", [(0, ten + 60, "50"), (1, eleven + 60, "70")])
+    _land_live(spark, landing, "b", [(2, ten + 1800, "90"), (2, ten + 1800, "90")])
+    table = str(tmp_path / "windows")
+    stream = _stream(spark, landing)
+    jobs.hourly_windows(stream, schemas, table, str(tmp_path / "ck"), available_now=True).awaitTermination()
+    got = {r["window_start"].hour: (r["readings"], r["mean_pm25"], r["max_pm25"])
+           for r in jobs.latest_windows(spark, table).collect()}
+    assert got == {10: (2, 70.0, 90.0), 11: (1, 70.0, 70.0)}
+    assert spark.read.parquet(table).select("batch_id").distinct().count() == 2
