@@ -4,7 +4,8 @@ Messages carry Kafka's envelope (key, value, topic, partition, offset, timestamp
 timestampType). A value is the magic byte 0, a 4-byte big-endian schema id and an
 Avro body. Decoding checks each part and reads the body with the schema its header
 names, so every position either decodes or is returned as a reject with a reason.
-All work is column expressions plus shuffles keyed on the message position.
+Audits are column expressions and aggregations keyed on the message position; the
+byte walk of decoding is a pandas UDF over Arrow batches.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ SUMMARY_FIELDS = ["date", "country", "city", "specie", "count", "min", "max", "m
 HISTORY_FIELDS = SUMMARY_FIELDS + ["station"]
 LIVE_FIELDS = ["timestamp", "city", "pm25", "h", "t", "w"]
 
-# Reject reasons, in the order they are checked.
-REASONS = ["null", "short", "magic", "unknown_schema", "body", "utf8"]
+# Reject reasons. A value whose strings are laid out correctly but are not UTF-8 is
+# ``utf8``; any other structural fault of the body is ``body``.
+REASONS = ["null", "short", "magic", "unknown_schema", "utf8", "body"]
 
 # Offsets per block when a partition's offsets are split for parallel scans.
 OFFSET_BLOCK = 1 << 20
@@ -47,7 +49,7 @@ def decode(messages: DataFrame, layouts: dict[str, dict[int, Layout]],
     """Check and decode every message value.
 
     Adds ``schema_id`` (int, null when the header is incomplete), ``reason`` (null for
-    a well-formed value, else the first failed check of ``REASONS``) and one column per
+    a well-formed value, else one of ``REASONS``) and one column per
     name in ``fields``, null where the row's schema lacks it or the value is rejected.
     Each topic's values are read with the layouts registered under its subject.
 

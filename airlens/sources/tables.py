@@ -34,10 +34,13 @@ def spread(df: DataFrame) -> DataFrame:
     have more splits than cores and pass through unchanged. Filters and column pruning
     are still applied before the rows move.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
