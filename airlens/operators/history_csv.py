@@ -10,7 +10,9 @@ cells is empty; any other non-empty line is a reject with its reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.avro import encode_record, frame
@@ -86,3 +88,49 @@ def to_messages(summaries: DataFrame, schemas: DataFrame, topic: str = "airq.his
         F.expr("uuid()").cast("binary").alias("key"),
         frame(sid, encode_record(layout)).alias("value"),
     )
+
+
+def with_file_names(text: DataFrame, base: str | None = None) -> DataFrame:
+    """``(file_name, block, line)`` rows of a text scan.
+
+    ``block`` is the byte offset of the file split that read the line; ``file_name`` is
+    the file's path relative to ``base`` (its full path when ``base`` is None).
+    """
+    files = text.select(F.col("_metadata.file_path").alias("path"),
+                        F.col("_metadata.file_block_start").alias("block"),
+                        F.col("value").alias("line"))
+    name = F.col("path")
+    if base:
+        marker = os.path.abspath(base).rstrip("/") + "/"
+        name = F.when(F.instr(name, marker) > 0,
+                      F.expr(f"substring(path, instr(path, '{marker}') + {len(marker)})")).otherwise(name)
+    return files.select(name.alias("file_name"), "block", "line")
+
+
+def file_lines(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Read the CSV files of a folder as numbered ``(file_name, line_no, line)`` rows.
+
+    Files are split like any text file (line breaks are ``\n`` only, so a ``\r``
+    stays in the text) and numbered in parallel by ``number_lines``.
+    """
+    text = spark.read.option("lineSep", "\n").text(folder)
+    return number_lines(with_file_names(text, base))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give every ``(file_name, block, line)`` row its 1-based line number in its file.
+
+    Each split of a file is read in order by one task, so a line's number is its
+    position within its split plus the line counts of the file's earlier splits: a
+    prefix sum over the (few) splits of each file. No file is ever gathered into one
+    task or one row, however large it is.
+    """
+    rows = lines.withColumn("_rid", F.monotonically_increasing_id())
+    splits = rows.groupBy("file_name", "block").agg(F.min("_rid").alias("_first"),
+                                                    F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(offsets, ["file_name", "block"]).select(
+        "file_name", (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line")

@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -196,42 +196,13 @@ def csv_files(spark: SparkSession, folder: str, base: str | None = None,
               max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the lines of CSV files landing in a folder, split like any text file.
 
-    Rows are ``(file_name, block, line)``: ``block`` is the byte offset of the file split
-    that read the line, which ``number_lines`` uses to number lines in parallel. Line
-    breaks are ``\n`` only, so a ``\r`` before it stays in the text. ``file_name`` is the
-    file's path relative to ``base`` (its full path when ``base`` is None).
+    Rows are ``(file_name, block, line)`` as ``history_csv.file_lines`` reads them in
+    batch; ``history_csv.number_lines`` numbers them per micro-batch.
     """
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder).select(F.col("_metadata.file_path").alias("path"),
-                                       F.col("_metadata.file_block_start").alias("block"),
-                                       F.col("value").alias("line"))
-    name = F.col("path")
-    if base:
-        marker = os.path.abspath(base).rstrip("/") + "/"
-        at = F.instr(name, marker)
-        name = F.when(at > 0, F.expr(f"substring(path, instr(path, '{marker}') + {len(marker)})")).otherwise(name)
-    return files.select(name.alias("file_name"), "block", "line")
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give every line of a batch of ``(file_name, block, line)`` rows its 1-based line number.
-
-    Each split of a file is read in order by one task, so a line's number is its
-    position within its split plus the line counts of the file's earlier splits: a
-    prefix sum over the (few) splits of each file. No file is ever gathered into one
-    task or one row, however large it is.
-    """
-    rows = lines.withColumn("_rid", F.monotonically_increasing_id())
-    splits = rows.groupBy("file_name", "block").agg(F.min("_rid").alias("_first"),
-                                                    F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("file_name", "block", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return rows.join(offsets, ["file_name", "block"]).select(
-        "file_name", (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int").alias("line_no"),
-        "line")
+    return history_csv.with_file_names(reader.load(folder), base)
 
 
 def ingest_csv(lines_stream: DataFrame, rows_path: str, rejects_path: str, checkpoint: str,
@@ -241,7 +212,7 @@ def ingest_csv(lines_stream: DataFrame, rows_path: str, rejects_path: str, check
     A micro-batch always holds whole files, so every line meets its file's header.
     """
     def split(batch: DataFrame, batch_id: int) -> None:
-        parsed = history_csv.parse(number_lines(batch)).persist()
+        parsed = history_csv.parse(history_csv.number_lines(batch)).persist()
         try:
             (parsed.where(F.col("reason").isNull())
              .select("file_name", "line_no", *history_csv.FIELDS)

@@ -49,3 +49,19 @@ def test_published_messages_decode_back(spark):
         assert len(bytes(r["key"]).decode()) == 36
         sid, reason, fields = decode_frame(bytes(r["value"]), {3: layout_from_schema(SCHEMA_V1)})
         assert (sid, reason) == (3, None) and fields["city"] == "İzmir"
+
+
+def test_folder_of_files_equals_landed_lines(spark, tmp_path):
+    files = {
+        "a.csv": ["\ufeff" + HEADER + "\r", "2020-01-01,NA,Quito,pm25,5,1,9,4,2\r", "2020-01-02,TR,X,pm25,5,1,9,,2\r", ""],
+        "b.csv": ["City,Date,Country,Specie,median,count,min,max,variance", '"Lima, Sur",2020-01-03,PE,o3,7,3,1,9,1'],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines), encoding="utf-8")
+    from_files = history_csv.file_lines(spark, str(tmp_path / "in"), base=str(tmp_path / "in"))
+    from_table = _lines(spark, files)
+    for job in (history_csv.normalize, history_csv.rejects):
+        got, want = job(from_files), job(from_table)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert history_csv.normalize(from_files).count() == 2
