@@ -159,11 +159,13 @@ def decode_frame(value: bytes | None, layouts: dict[int, Layout]) -> tuple[int |
     pos, fields, utf8_ok = 5, {}, True
     for name, kind in layout.fields:
         if kind == OPTIONAL_STRING:
-            branch, pos = _read_long(value, pos)
+            # The branch index of a two-branch union is the single byte 0x00 or 0x02.
+            branch = value[pos] if pos < len(value) else None
+            pos += 1
             if branch == 0:
                 fields[name] = None
                 continue
-            if branch != 1:
+            if branch != 2:
                 return sid, "body", {}
         n, pos = _read_long(value, pos)
         if n is None or n < 0 or pos + n > len(value):

@@ -118,8 +118,12 @@ def live_readings(messages: DataFrame, schemas: DataFrame, dedup: bool = True) -
 
 
 def rejects(messages: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Positions of every topic whose value does not decode, with the first failed check."""
-    layouts = topic_layouts(schemas, [HISTORY_TOPIC, LIVE_TOPIC])
+    """Positions of every topic whose value does not decode, with the first failed check.
+
+    Each topic is read with the schemas of its own value subject; a topic without one
+    rejects every framed value as ``unknown_schema``.
+    """
+    layouts = topic_layouts(schemas, registry.value_topics(schemas))
     decoded = decode(dedup_positions(messages.drop("key")), layouts, [])
     return decoded.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason")
 

@@ -38,6 +38,12 @@ def schema_ids(schemas: DataFrame, subject: str, version: int | None = None) ->
     return int(row["schema_id"])
 
 
+def value_topics(schemas: DataFrame) -> list[str]:
+    """Topics that have value schemas registered (subjects ``<topic>-value``)."""
+    subjects = [r["subject"] for r in schemas.select("subject").distinct().collect()]
+    return sorted(s[: -len("-value")] for s in subjects if s.endswith("-value"))
+
+
 def layouts(schemas: DataFrame, subject: str) -> dict[int, Layout]:
     """Record layout of every schema id registered under a subject.
 

@@ -74,3 +74,13 @@ def test_decode_dataframe_rejects_and_dedup(spark):
     assert str(readings[0]["reading_time"]) == "2020-09-13 12:26:40"
     reasons = {r["offset"]: r["reason"] for r in messages.rejects(df, schemas).collect()}
     assert reasons == {1: "null", 2: "unknown_schema", 3: "body"}
+
+
+def test_union_branch_must_be_a_single_known_byte(spark):
+    body = bytes(_encode(spark, SUMMARY, ["d"] * 9))
+    head = b"\x00\x00\x00\x00\x07"
+    assert decode_frame(head + body + b"\x00", {7: HISTORY_V2})[1] is None
+    assert decode_frame(head + body + b"\x02\x02x", {7: HISTORY_V2})[2]["station"] == "x"
+    assert decode_frame(head + body + b"\x80\x00", {7: HISTORY_V2})[1] == "body"
+    assert decode_frame(head + body + b"\x04", {7: HISTORY_V2})[1] == "body"
+    assert decode_frame(head + body, {7: HISTORY_V2})[1] == "body"
