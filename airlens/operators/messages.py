@@ -39,9 +39,10 @@ def dedup_positions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(POSITION)
 
 
-def topic_layouts(schemas: DataFrame, topics: list[str]) -> dict[str, dict[int, Layout]]:
+def topic_layouts(schemas: DataFrame, topics: list[str],
+                  skip_unsupported: bool = False) -> dict[str, dict[int, Layout]]:
     """Layouts per topic and schema id, from each topic's value subject."""
-    return {t: registry.layouts(schemas, registry.subject_of(t)) for t in topics}
+    return {t: registry.layouts(schemas, registry.subject_of(t), skip_unsupported) for t in topics}
 
 
 def decode(messages: DataFrame, layouts: dict[str, dict[int, Layout]],
@@ -121,9 +122,10 @@ def rejects(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     """Positions of every topic whose value does not decode, with the first failed check.
 
     Each topic is read with the schemas of its own value subject; a topic without one
-    rejects every framed value as ``unknown_schema``.
+    rejects every framed value as ``unknown_schema``, as does a schema the flat-record
+    reader does not support.
     """
-    layouts = topic_layouts(schemas, registry.value_topics(schemas))
+    layouts = topic_layouts(schemas, registry.value_topics(schemas), skip_unsupported=True)
     decoded = decode(dedup_positions(messages.drop("key")), layouts, [])
     return decoded.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason")
 

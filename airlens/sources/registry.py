@@ -44,10 +44,12 @@ def value_topics(schemas: DataFrame) -> list[str]:
     return sorted(s[: -len("-value")] for s in subjects if s.endswith("-value"))
 
 
-def layouts(schemas: DataFrame, subject: str) -> dict[int, Layout]:
+def layouts(schemas: DataFrame, subject: str, skip_unsupported: bool = False) -> dict[int, Layout]:
     """Record layout of every schema id registered under a subject.
 
-    When an id is registered for several versions the latest version's text wins.
+    When an id is registered for several versions the latest version's text wins. A
+    schema the flat-record reader does not support raises ``ValueError``, or is left
+    out with ``skip_unsupported`` (its messages then count as of an unknown schema).
     """
     rows = (schemas.where(F.col("subject") == subject)
             .select("version", "schema_id", "schema").collect())
@@ -55,7 +57,14 @@ def layouts(schemas: DataFrame, subject: str) -> dict[int, Layout]:
     for r in rows:
         if r["schema_id"] not in chosen or r["version"] > chosen[r["schema_id"]][0]:
             chosen[r["schema_id"]] = (r["version"], r["schema"])
-    return {sid: layout_from_schema(text) for sid, (_, text) in chosen.items()}
+    out = {}
+    for sid, (_, text) in chosen.items():
+        try:
+            out[sid] = layout_from_schema(text)
+        except ValueError:
+            if not skip_unsupported:
+                raise
+    return out
 
 
 def layout_of(schemas: DataFrame, subject: str, version: int | None = None) -> tuple[int, Layout]:

@@ -84,3 +84,18 @@ def test_union_branch_must_be_a_single_known_byte(spark):
     assert decode_frame(head + body + b"\x80\x00", {7: HISTORY_V2})[1] == "body"
     assert decode_frame(head + body + b"\x04", {7: HISTORY_V2})[1] == "body"
     assert decode_frame(head + body, {7: HISTORY_V2})[1] == "body"
+
+
+def test_rejects_survive_unsupported_schemas(spark):
+    good = bytes.fromhex("0000000005" + GOLDEN[1][2])
+    schema_text = ('{"type":"record","name":"r","fields":[' + ",".join(
+        f'{{"name":"{n}","type":"string"}}' for n in LIVE.names) + "]}")
+    schemas = spark.createDataFrame(
+        [("airq.live-value", 1, 5, schema_text),
+         ("other-value", 1, 11, '{"type":"record","name":"o","fields":[{"name":"n","type":"long"}]}')],
+        "subject string, version int, schema_id int, schema string")
+    df = spark.createDataFrame(
+        [(None, good, "airq.live", 0, 0, None, 0), (None, b"\x00\x00\x00\x00\x0b\x02", "other", 0, 0, None, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    reasons = {r["topic"]: r["reason"] for r in messages.rejects(df, schemas).collect()}
+    assert reasons == {"other": "unknown_schema"}
