@@ -74,3 +74,15 @@ def read_with_format(spark: SparkSession, fmt: str, **options: str) -> DataFrame
     ``numPartitions`` so that the scan runs as parallel range queries.
     """
     return spark.read.format(fmt).options(**options).load()
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, lower: int,
+              upper: int, partitions: int, **properties: str) -> DataFrame:
+    """Read a database table as ``partitions`` parallel range queries on a numeric column.
+
+    Without the partition options a JDBC read is a single query in a single task; the
+    bounds only decide the split points, every row is still read. Credentials and the
+    driver class come from the caller's ``properties``.
+    """
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties)
