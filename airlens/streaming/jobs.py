@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airlens.operators import alerts, feed, history_csv, live, messages, summaries
 from airlens.operators.messages import HISTORY_FIELDS, HISTORY_TOPIC, POSITION
+from airlens.session import checkpointed
 
 BATCH_DIR = "batch_id"
 
@@ -266,7 +267,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     touched = batch.select(*ARCHIVE_PARTITIONS).distinct()
     kept = (current.join(touched, ARCHIVE_PARTITIONS, "left_semi")
             .join(batch.select(*POSITION), POSITION, "left_anti"))
-    merged = kept.unionByName(batch, allowMissingColumns=True).checkpoint()
+    merged = checkpointed(kept.unionByName(batch, allowMissingColumns=True))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*ARCHIVE_PARTITIONS).parquet(path))
 
