@@ -21,9 +21,18 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Lookup tables whose size does not grow with the data: never worth spreading.
+LOOKUP_TABLES = {SCHEMAS, CITIES}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one Parquet table of a data folder, spread over the cluster's cores."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """Batch read of one Parquet table of a data folder.
+
+    Tables that grow with the data are spread over the cluster's cores when their
+    files yield fewer splits than that; lookup tables are read as they are.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return df if name in LOOKUP_TABLES else spread(df)
 
 
 def spread(df: DataFrame) -> DataFrame:
