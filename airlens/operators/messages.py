@@ -45,6 +45,15 @@ def topic_layouts(schemas: DataFrame, topics: list[str],
     return {t: registry.layouts(schemas, registry.subject_of(t), skip_unsupported) for t in topics}
 
 
+def record_fields(layouts: dict[int, Layout]) -> list[str]:
+    """Every field the given layouts declare: the daily-summary fields first, then the
+    others in the order their schemas (by id) introduce them."""
+    fields = list(SUMMARY_FIELDS)
+    for sid in sorted(layouts):
+        fields += [n for n in layouts[sid].names if n not in fields]
+    return fields
+
+
 def decode(messages: DataFrame, layouts: dict[str, dict[int, Layout]],
            fields: list[str]) -> DataFrame:
     """Check and decode every message value.

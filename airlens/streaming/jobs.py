@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from airlens.operators import alerts, feed, history_csv, live, messages, summaries
 from airlens.operators.messages import HISTORY_FIELDS, HISTORY_TOPIC, POSITION
@@ -254,16 +255,21 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Upsert decoded records into the archive on (topic, partition, offset).
 
     Only the offset blocks the batch touches are rewritten: their current rows minus the
-    batch's positions, plus the batch, with dynamic partition overwrite. The merged rows
-    are checkpointed first, so the overwrite never reads the files it replaces. New
-    record fields become columns; older rows read them as null.
+    batch's positions, plus the batch, with dynamic partition overwrite; the join on the
+    partition columns prunes the read to those blocks. The merged rows are checkpointed
+    first, so the overwrite never reads the files it replaces. The archive is read with
+    the batch's columns plus its own, so a new record field becomes a column that older
+    rows read as null, without merging every file footer on each batch.
     """
     batch = _with_block(batch)
     try:
-        current = spark.read.option("mergeSchema", "true").parquet(path)
+        existing = spark.read.parquet(path).schema
     except AnalysisException:
         batch.write.partitionBy(*ARCHIVE_PARTITIONS).parquet(path)
         return
+    names = set(batch.columns)
+    schema = StructType(list(batch.schema.fields) + [f for f in existing.fields if f.name not in names])
+    current = spark.read.schema(schema).parquet(path)
     touched = batch.select(*ARCHIVE_PARTITIONS).distinct()
     kept = (current.join(touched, ARCHIVE_PARTITIONS, "left_semi")
             .join(batch.select(*POSITION), POSITION, "left_anti"))
@@ -275,9 +281,15 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
 def archive_messages(messages_stream: DataFrame, schemas: DataFrame, path: str, rejects_path: str,
                      checkpoint: str, available_now: bool = False,
                      trigger: str | None = None) -> StreamingQuery:
-    """Decode history messages and upsert them into the archive; quarantine the rest."""
+    """Decode history messages and upsert them into the archive; quarantine the rest.
+
+    Records are decoded into every field any registered history schema declares, so a
+    field added by a new schema version arrives as a new archive column.
+    """
+    layouts = messages.topic_layouts(schemas, [HISTORY_TOPIC])
+    fields = messages.record_fields(layouts[HISTORY_TOPIC])
     hist = messages_stream.where(F.col("topic") == HISTORY_TOPIC).drop("key")
-    decoded = messages.decode(hist, messages.topic_layouts(schemas, [HISTORY_TOPIC]), HISTORY_FIELDS)
+    decoded = messages.decode(hist, layouts, fields)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -285,7 +297,7 @@ def archive_messages(messages_stream: DataFrame, schemas: DataFrame, path: str,
             spark = batch.sparkSession
             (batch.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason")
              .write.mode("overwrite").parquet(_batch_path(rejects_path, batch_id)))
-            good = messages.dedup_positions(batch.where(F.col("reason").isNull()).select(*ARCHIVE_COLUMNS))
+            good = messages.dedup_positions(batch.where(F.col("reason").isNull()).select(*POSITION, *fields))
             upsert_batch(spark, good, path)
         finally:
             batch.unpersist()

@@ -82,6 +82,27 @@ def test_archive_upsert_is_idempotent_and_evolves(spark, tmp_path):
     assert load(str(tmp_path / "ck2")) == once
 
 
+def test_archive_gains_a_column_for_a_new_record_field(spark, tmp_path):
+    v3 = Layout(V2.fields + (("unit", "optional_string"),))
+    schemas = _schemas(spark).unionByName(spark.createDataFrame(
+        [("airq.history-value", 3, 8, _schema_text(v3))], "subject string, version int, schema_id int, schema string"))
+    path = str(tmp_path / "archive")
+    landing = str(tmp_path / "landing")
+    _land(spark, landing, "f1", [(1, "75", None)])
+    jobs.archive_messages(_stream(spark, landing), _schemas(spark), path, str(tmp_path / "rej"),
+                          str(tmp_path / "ck1"), available_now=True).awaitTermination()
+    rows = [(o, "2020-01-01", "TR", "X", "pm25", "5", "1", "200", "80", "2", None, "ug/m3") for o in (2,)]
+    df = spark.createDataFrame(rows, "offset bigint, " + ", ".join(f"{n} string" for n in v3.names))
+    df.select(F.lit(None).cast("binary").alias("key"), frame(8, encode_record(v3)).alias("value"),
+              F.lit("airq.history").alias("topic"), F.lit(0).alias("partition"), "offset",
+              F.lit(dt.datetime(2021, 1, 1)).alias("timestamp"), F.lit(0).alias("timestampType")
+              ).coalesce(1).write.parquet(os.path.join(landing, "f2"))
+    jobs.archive_messages(_stream(spark, landing), schemas, path, str(tmp_path / "rej"),
+                          str(tmp_path / "ck1"), available_now=True).awaitTermination()
+    got = {r["offset"]: r["unit"] for r in jobs.read_archive(spark, path).collect()}
+    assert got == {1: None, 2: "ug/m3"}
+
+
 def test_csv_stream_equals_batch(spark, tmp_path):
     header = "Date,Country,City,Specie,count,min,max,median,variance"
     files = {"landing/a.csv": [header, "2020-01-01,TR,X,pm25,5,1,9,4,2", "2020-01-01,TR,X,pm25,5,1,9,,2", ""],
