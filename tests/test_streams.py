@@ -170,3 +170,21 @@ def test_hourly_window_updated_by_late_reading(spark, tmp_path):
            for r in jobs.latest_windows(spark, table).collect()}
     assert got == {10: (2, 70.0, 90.0), 11: (1, 70.0, 70.0)}
     assert spark.read.parquet(table).select("batch_id").distinct().count() == 2
+
+
+def test_feed_stream_restart_adds_nothing(spark, tmp_path):
+    payload = ('{"status":"ok","data":{"time":{"v":1},"iaqi":{"pm25":{"v":5},"h":{"v":1},'
+               '"t":{"v":1},"w":{"v":1}}}}')
+    rows = [(i, "Quito", dt.datetime(2021, 7, 1, 0, i), 200, payload if i % 3 else "<html>") for i in range(6)]
+    schema = "fetch_id bigint, city string, fetched_at timestamp, http_status int, payload string"
+    landing = str(tmp_path / "responses")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(landing)
+    readings, rejects, ck = str(tmp_path / "r"), str(tmp_path / "x"), str(tmp_path / "ck")
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(landing)
+        jobs.feed_readings(stream, readings, rejects, ck, available_now=True).awaitTermination()
+        return jobs.read_batches(spark, readings).count(), jobs.read_batches(spark, rejects).count()
+
+    assert run() == (4, 2)
+    assert run() == (4, 2)
