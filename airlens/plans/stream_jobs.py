@@ -57,7 +57,8 @@ def live_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, rejects = fresh_dir(spark, "feed-readings"), fresh_dir(spark, "feed-rejects")
     _run(jobs.feed_readings(stream_table(spark, data_dir, FEED_RESPONSES), readings, rejects,
                             fresh_dir(spark, "feed-checkpoint"), available_now=True))
-    return jobs.read_batches(spark, readings)
+    return jobs.read_batches(spark, readings, "fetch_id bigint, fetched_at timestamp, timestamp string, "
+                             "city string, pm25 string, h string, t string, w string")
 
 
 def archive_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,11 +34,19 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """Everything a ``foreachBatch`` sink wrote under ``root``, without the batch column."""
+    """Everything a ``foreachBatch`` sink wrote under ``root``, without the batch column.
+
+    With a ``schema``, a sink that has not written anything yet reads as empty.
+    """
     reader = spark.read.option("mergeSchema", "true")
     if schema:
         reader = reader.schema(schema + f", {BATCH_DIR} bigint")
-    df = reader.parquet(root)
+    try:
+        df = reader.parquet(root)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     return df.drop(BATCH_DIR)
 
 
@@ -140,7 +148,11 @@ def hourly_windows(messages_stream: DataFrame, schemas: DataFrame, table: str, c
 
 def latest_windows(spark: SparkSession, table: str) -> DataFrame:
     """The current value of every hourly window written by ``hourly_windows``."""
-    rows = spark.read.parquet(table)
+    try:
+        rows = spark.read.parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], "city string, window_start timestamp, readings bigint, "
+                                         "mean_pm25 double, max_pm25 double")
     latest = F.max_by(F.struct("readings", "mean_pm25", "max_pm25"), BATCH_DIR)
     return rows.groupBy("city", "window_start").agg(latest.alias("r")).select(
         "city", "window_start", "r.*")
