@@ -127,20 +127,26 @@ def live_alerts(messages_stream: DataFrame, schemas: DataFrame, path: str, check
                   available_now, trigger)
 
 
+WINDOW_COLUMNS = "city string, window_start timestamp, readings bigint, mean_pm25 double, max_pm25 double"
+
+
 def hourly_windows(messages_stream: DataFrame, schemas: DataFrame, table: str, checkpoint: str,
                    available_now: bool = False, trigger: str | None = None,
                    dedup_watermark: str | None = None) -> StreamingQuery:
     """Hourly PM2.5 windows per city, updated whenever a reading arrives, however late.
 
-    Each micro-batch writes the windows it changed; ``latest_windows`` reads the
-    current value of every window. Window state is one row per city and hour.
+    Update mode emits each changed window's full current value; each micro-batch
+    upserts those into a table keyed by (city, window_start) and partitioned by the
+    window's UTC day, rewriting only the days it touches. Window state is one row per
+    city and hour.
     """
     readings = messages.live_readings(messages_stream, schemas, dedup=False)
     deduped = _dedup(readings, dedup_watermark, time_col="message_time")
     windows = live.hourly_windows(deduped)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(table, batch_id))
+        rows = batch.withColumn("day", live.utc_day(F.col("window_start")))
+        upsert_rows(batch.sparkSession, rows, table, ["city", "window_start"], ["day"])
 
     return _start(windows.writeStream.outputMode("update").foreachBatch(upsert), checkpoint,
                   available_now, trigger)
@@ -151,11 +157,8 @@ def latest_windows(spark: SparkSession, table: str) -> DataFrame:
     try:
         rows = spark.read.parquet(table)
     except AnalysisException:
-        return spark.createDataFrame([], "city string, window_start timestamp, readings bigint, "
-                                         "mean_pm25 double, max_pm25 double")
-    latest = F.max_by(F.struct("readings", "mean_pm25", "max_pm25"), BATCH_DIR)
-    return rows.groupBy("city", "window_start").agg(latest.alias("r")).select(
-        "city", "window_start", "r.*")
+        return spark.createDataFrame([], WINDOW_COLUMNS)
+    return rows.select("city", "window_start", "readings", "mean_pm25", "max_pm25")
 
 
 # ---------------------------------------------------------------- feed
@@ -263,31 +266,38 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path).drop("block")
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Upsert decoded records into the archive on (topic, partition, offset).
-
-    Only the offset blocks the batch touches are rewritten: their current rows minus the
-    batch's positions, plus the batch, with dynamic partition overwrite; the join on the
-    partition columns prunes the read to those blocks. The merged rows are checkpointed
-    first, so the overwrite never reads the files it replaces. The archive is read with
-    the batch's columns plus its own, so a new record field becomes a column that older
-    rows read as null, without merging every file footer on each batch.
+def upsert_rows(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
+                partitions: list[str]) -> None:
+    """Upsert ``batch`` into the Parquet table at ``path`` on ``keys``.
+
+    The table is partitioned by ``partitions`` (columns the batch carries). Only the
+    partitions the batch touches are rewritten: their current rows minus the batch's
+    keys, plus the batch, with dynamic partition overwrite; the join on the partition
+    columns prunes the read to those partitions. The merged rows are checkpointed first,
+    so the overwrite never reads the files it replaces. The table is read with the
+    batch's columns plus its own, so a new column appears with nulls in older rows. A
+    batch replayed after a failure gives the same table.
     """
-    batch = _with_block(batch)
     try:
         existing = spark.read.parquet(path).schema
     except AnalysisException:
-        batch.write.partitionBy(*ARCHIVE_PARTITIONS).parquet(path)
+        batch.write.partitionBy(*partitions).parquet(path)
         return
     names = set(batch.columns)
     schema = StructType(list(batch.schema.fields) + [f for f in existing.fields if f.name not in names])
     current = spark.read.schema(schema).parquet(path)
-    touched = batch.select(*ARCHIVE_PARTITIONS).distinct()
-    kept = (current.join(touched, ARCHIVE_PARTITIONS, "left_semi")
-            .join(batch.select(*POSITION), POSITION, "left_anti"))
+    touched = batch.select(*partitions).distinct()
+    kept = (current.join(touched, partitions, "left_semi")
+            .join(batch.select(*keys), keys, "left_anti"))
     merged = checkpointed(kept.unionByName(batch, allowMissingColumns=True))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*ARCHIVE_PARTITIONS).parquet(path))
+     .partitionBy(*partitions).parquet(path))
+
+
+def upsert_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Upsert decoded records into the archive on (topic, partition, offset), rewriting
+    only the offset blocks the batch touches (see ``upsert_rows``)."""
+    upsert_rows(spark, _with_block(batch), path, POSITION, ARCHIVE_PARTITIONS)
 
 
 def archive_messages(messages_stream: DataFrame, schemas: DataFrame, path: str, rejects_path: str,

@@ -169,7 +169,7 @@ def test_hourly_window_updated_by_late_reading(spark, tmp_path):
     got = {r["window_start"].hour: (r["readings"], r["mean_pm25"], r["max_pm25"])
            for r in jobs.latest_windows(spark, table).collect()}
     assert got == {10: (2, 70.0, 90.0), 11: (1, 70.0, 70.0)}
-    assert spark.read.parquet(table).select("batch_id").distinct().count() == 2
+    assert spark.read.parquet(table).count() == 2
 
 
 def test_feed_stream_restart_adds_nothing(spark, tmp_path):
