@@ -257,8 +257,8 @@ def _with_block(df: DataFrame) -> DataFrame:
 def create_archive(prior: DataFrame, path: str) -> None:
     """Write an existing archive table into the upsert layout: Parquet partitioned by
     topic, topic partition and offset block, one row per position."""
-    (_with_block(messages.dedup_positions(prior)).write.mode("errorifexists")
-     .partitionBy(*ARCHIVE_PARTITIONS).parquet(path))
+    (_with_block(messages.dedup_positions(prior)).repartition(*ARCHIVE_PARTITIONS)
+     .write.mode("errorifexists").partitionBy(*ARCHIVE_PARTITIONS).parquet(path))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -281,7 +281,7 @@ def upsert_rows(spark: SparkSession, batch: DataFrame, path: str, keys: list[str
     try:
         existing = spark.read.parquet(path).schema
     except AnalysisException:
-        batch.write.partitionBy(*partitions).parquet(path)
+        batch.repartition(*partitions).write.partitionBy(*partitions).parquet(path)
         return
     names = set(batch.columns)
     schema = StructType(list(batch.schema.fields) + [f for f in existing.fields if f.name not in names])
@@ -289,7 +289,8 @@ def upsert_rows(spark: SparkSession, batch: DataFrame, path: str, keys: list[str
     touched = batch.select(*partitions).distinct()
     kept = (current.join(touched, partitions, "left_semi")
             .join(batch.select(*keys), keys, "left_anti"))
-    merged = checkpointed(kept.unionByName(batch, allowMissingColumns=True))
+    # One file per rewritten partition: partitions are bounded (an offset block, a day).
+    merged = checkpointed(kept.unionByName(batch, allowMissingColumns=True)).repartition(*partitions)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
