@@ -17,10 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, set to a temporary folder only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions have no SparkContext; the setting above is all there is.
+        context = None
+    if context is not None:
+        root = root or context.getCheckpointDir()
+        if not root:
+            root = tempfile.mkdtemp(prefix="airlens-")
+            context.setCheckpointDir(root)
     if not root:
-        root = tempfile.mkdtemp(prefix="airlens-")
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root
