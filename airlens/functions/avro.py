@@ -147,8 +147,10 @@ def decode_frame(value: bytes | None, layouts: dict[int, Layout]) -> tuple[int |
     """
     if value is None:
         return None, "null", {}
-    value = bytes(value)
-    if len(value) < 5:
+    if not isinstance(value, bytes):
+        value = bytes(value)
+    size = len(value)
+    if size < 5:
         return None, "short", {}
     sid = int.from_bytes(value[1:5], "big", signed=True)
     if value[0] != 0:
@@ -160,22 +162,32 @@ def decode_frame(value: bytes | None, layouts: dict[int, Layout]) -> tuple[int |
     for name, kind in layout.fields:
         if kind == OPTIONAL_STRING:
             # The branch index of a two-branch union is the single byte 0x00 or 0x02.
-            branch = value[pos] if pos < len(value) else None
+            branch = value[pos] if pos < size else None
             pos += 1
             if branch == 0:
                 fields[name] = None
                 continue
             if branch != 2:
                 return sid, "body", {}
-        n, pos = _read_long(value, pos)
-        if n is None or n < 0 or pos + n > len(value):
+        if pos >= size:
+            return sid, "body", {}
+        first = value[pos]
+        if first < 0x80:
+            # Lengths under 64 bytes, almost every field, take one varint byte.
+            n, pos = (first >> 1) ^ -(first & 1), pos + 1
+        else:
+            n, pos = _read_long(value, pos)
+            if n is None:
+                return sid, "body", {}
+        end = pos + n
+        if n < 0 or end > size:
             return sid, "body", {}
         try:
-            fields[name] = value[pos:pos + n].decode("utf-8")
+            fields[name] = value[pos:end].decode("utf-8")
         except UnicodeDecodeError:
             utf8_ok = False
-        pos += n
-    if pos != len(value):
+        pos = end
+    if pos != size:
         return sid, "body", {}
     if not utf8_ok:
         return sid, "utf8", {}

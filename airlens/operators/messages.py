@@ -74,13 +74,18 @@ def decode(messages: DataFrame, layouts: dict[str, dict[int, Layout]],
 
     @F.pandas_udf(out_type)
     def _decode(topic: pd.Series, value: pd.Series) -> pd.DataFrame:
-        rows = []
+        ids, reasons = [], []
+        columns = {f: [] for f in fields}
+        empty = {}
         for t, v in zip(topic, value):
-            sid, reason, decoded = decode_frame(v, layouts.get(t, {}))
-            rows.append([sid, reason] + [decoded.get(f) for f in fields])
-        out = pd.DataFrame(rows, columns=names)
-        out["schema_id"] = out["schema_id"].astype("Int32")
-        return out
+            sid, reason, decoded = decode_frame(v, layouts.get(t, empty))
+            ids.append(sid)
+            reasons.append(reason)
+            for f, column in columns.items():
+                column.append(decoded.get(f))
+        out = {"schema_id": pd.array(ids, dtype="Int32"), "reason": reasons}
+        out.update(columns)
+        return pd.DataFrame(out, columns=names)
 
     # Marked non-deterministic so that the optimizer never copies the UDF into a pushed
     # filter: each value is decoded exactly once, whatever is selected or filtered later.
