@@ -176,6 +176,23 @@ def coverage(archive: DataFrame) -> DataFrame:
                         (F.datediff("last_date", "first_date") + 1 - F.col("days")).cast("long")))
 
 
+def coverage_gaps(archive: DataFrame) -> DataFrame:
+    """Runs of missing calendar days inside each city's and specie's reported range.
+
+    Reported days are reduced to one row per (country, city, specie, day) before the
+    window, so each window partition holds at most one row per calendar day.
+    """
+    days = (archive.select("country", "city", "specie", iso_day("date").alias("day"))
+            .where(F.col("day").isNotNull()).distinct())
+    w = Window.partitionBy("country", "city", "specie").orderBy("day")
+    prev = F.lag("day").over(w)
+    return (days.withColumn("prev", prev)
+            .where(F.datediff("day", "prev") > 1)
+            .select("country", "city", "specie", F.date_add("prev", 1).alias("gap_start"),
+                    F.date_sub("day", 1).alias("gap_end"),
+                    (F.datediff("day", "prev") - 1).cast("int").alias("missing_days")))
+
+
 def country_daily(archive: DataFrame) -> DataFrame:
     """PM2.5 medians per country and day: rows, distinct cities, mean and max."""
     return pm25_values(archive).groupBy("country", "date").agg(

@@ -129,6 +129,11 @@ def city_specie_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.coverage(_archive(spark, data_dir))
 
 
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing days inside each city's and specie's reported range."""
+    return summaries.coverage_gaps(_archive(spark, data_dir))
+
+
 def country_daily_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM2.5 medians per country and day."""
     return summaries.country_daily(_archive(spark, data_dir))
@@ -351,3 +356,13 @@ SELECT {_POS}, unhex('0000000007' || {_SUMMARY_BODY}
        || CASE WHEN station IS NULL THEN '00' ELSE '02' || {_avro_string_sql("station")} END) AS value
 FROM aq_archive
 """
+
+COVERAGE_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT country, city, specie, TRY_CAST("date" AS DATE) AS day FROM aq_archive
+           WHERE regexp_full_match("date", '\\d{4}-\\d{2}-\\d{2}')),
+p AS (SELECT *, lag(day) OVER (PARTITION BY country, city, specie ORDER BY day) AS prev
+      FROM d WHERE day IS NOT NULL)
+SELECT country, city, specie, CAST(prev + 1 AS DATE) AS gap_start, CAST(day - 1 AS DATE) AS gap_end,
+       CAST(date_diff('day', prev, day) - 1 AS INTEGER) AS missing_days
+FROM p WHERE date_diff('day', prev, day) > 1
+"""

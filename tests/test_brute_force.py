@@ -103,3 +103,11 @@ def test_predictions_table_second_write_fails(spark, data_dir, tmp_path):
     assert stored.columns == model_jobs.PREDICTION_COLUMNS and stored.count() == first.count()
     with pytest.raises(Exception):
         model_jobs.median_regression_train_score(spark, data_dir, table_path=path)
+
+
+def test_gaps_add_up_to_coverage(spark, data_dir):
+    gaps = archive_jobs.coverage_gaps(spark, data_dir).groupBy("country", "city", "specie").agg(
+        F.sum("missing_days").alias("gap_days"))
+    coverage = archive_jobs.city_specie_coverage(spark, data_dir)
+    joined = coverage.join(gaps, ["country", "city", "specie"], "left").fillna(0, ["gap_days"])
+    assert joined.where(F.col("gap_days") != F.col("missing_days")).count() == 0
