@@ -39,3 +39,26 @@ def test_number_reading_rule(spark, texts):
     for t, r in zip(texts, got):
         assert r["n"] == _number(t), t
         assert r["i"] == _integer_part(t), t
+
+
+CELL = st.text(st.sampled_from(list('ab ,"xY1.-')), min_size=1, max_size=6)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(CELL, min_size=9, max_size=9), min_size=1, max_size=30))
+def test_csv_lines_bind_back_to_their_cells(spark, rows):
+    import csv
+    import io
+
+    from airlens.operators import history_csv
+
+    def line(cells):
+        out = io.StringIO()
+        csv.writer(out, lineterminator="").writerow(cells)
+        return out.getvalue()
+
+    header = "Date,Country,City,Specie,count,min,max,median,variance"
+    lines = [("f.csv", 1, header)] + [("f.csv", i + 2, line(r)) for i, r in enumerate(rows)]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    got = {r["line_no"]: [r[f] for f in history_csv.FIELDS] for r in history_csv.normalize(df).collect()}
+    assert got == {i + 2: r for i, r in enumerate(rows)}
