@@ -87,7 +87,7 @@ def test_live_latest_per_city(spark, data_dir):
 
 def test_predictions_csv_round_trip(spark, data_dir, tmp_path):
     expected = model_jobs.score_pm25(spark, data_dir).select(*model_jobs.PREDICTION_COLUMNS)
-    rows = [("TR", 'Ulka, "Upper"', "pm25", 1.25)] + [tuple(r) for r in expected.collect()]
+    rows = [("TR", 'Ulka, "Upper"', "pm25", 1.25), ("TR", " Quito  ", "pm25", 2.5)] + [tuple(r) for r in expected.collect()]
     df = spark.createDataFrame(rows, "country string, city string, specie string, prediction double")
     export_csv(df, str(tmp_path / "out"))
     back = read_csv_export(spark, str(tmp_path / "out"), "country string, city string, specie string, prediction double")
