@@ -111,3 +111,21 @@ def test_gaps_add_up_to_coverage(spark, data_dir):
     coverage = archive_jobs.city_specie_coverage(spark, data_dir)
     joined = coverage.join(gaps, ["country", "city", "specie"], "left").fillna(0, ["gap_days"])
     assert joined.where(F.col("gap_days") != F.col("missing_days")).count() == 0
+
+
+@pytest.mark.parametrize("job", [message_jobs.live_to_daily_summary, message_jobs.live_latest_per_city,
+                                 message_jobs.late_messages, archive_jobs.city_specie_coverage],
+                         ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir, job):
+    def snapshot():
+        df = job(spark, data_dir)
+        cols = [F.unix_micros(f.name).alias(f.name) if f.dataType.simpleString() == "timestamp"
+                else F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields]
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert snapshot() == shifted
