@@ -7,6 +7,8 @@ what lies before it."""
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlens.llm.tables import stored, table
-from airlens.llm.words import NOT_SPACE, pieces, prefix_hashes, range_hashes, text_bytes, word_ranges
+from airlens.llm.words import LOWER, NOT_SPACE, pieces, prefix_hashes, range_hashes, text_bytes, word_ranges
 
 #: The id after each document.
 END = 1
@@ -28,23 +30,31 @@ SHARD_IDS = 1 << 21
 ROUNDS, ROUND_RULES, LEAST = 6, 2600, 24
 #: Bins in which pairs are counted at first.
 BINS = 1 << 20
+#: Words whose ids are kept, and the most ids of such a word.
+KNOWN, KNOWN_IDS = 1 << 19, 12
+
+ASCII_LETTERS = np.isin(np.arange(256), [*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)])
 
 _SHARD = ("part int, shard int, doc_ids array<long>, sizes array<long>, symbols binary, width int, "
           "rules binary, first_symbols array<long>, expansions binary")
 
 
 class Encoder:
-    """Encodes whole texts; words that came before are looked up."""
+    """Encodes whole texts. The ids of words that came before are kept in a table of fixed
+    size, where a new word takes the place of an old one."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        one, two, both = (self.encode([x])[0] for x in ("one", "Two", " one\n\t Two "))
-        #: Whether white space only separates words, so that each can be encoded by itself.
-        self.by_word = both == one + two
-        self.known = np.zeros(0, np.uint64)
-        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        one, two, comma, stop, both, upper = self.encode(["one", "two", ",", ".", " one,\n\t two. ", "ONE"])
+        #: Whether white space only separates words, and a comma or full stop after a letter
+        #: stands for itself, so that each word can be encoded alone.
+        self.by_word = both == one + comma + two + stop
+        self.any_case = upper == one
+        self.special = [x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known, self.sizes = np.zeros(KNOWN, np.uint64), np.zeros(KNOWN, np.int64)
+        self.ids = np.zeros((KNOWN, KNOWN_IDS), np.uint32)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -58,30 +68,49 @@ class Encoder:
                 found = self.encode([bytes(part[a:b]).decode() for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
                 yield np.array([i for x in found for i in [*x, END]], np.uint32), np.array([len(x) + 1 for x in found])
                 continue
+            lower = LOWER[part]
+            if self.any_case and not any(x in lower.tobytes() for x in self.special):
+                part = lower
             starts, ends = word_ranges(part, bounds, NOT_SPACE)
-            which = self._look_up(part, starts, ends)
+            # A comma or full stop that follows a letter at the end of a word is its own.
+            mark = ends - 1
+            apart = ((part[mark] == ord(",")) | (part[mark] == ord("."))) & (ends - starts > 1) & ASCII_LETTERS[part[mark - 1]]
+            at = np.flatnonzero(apart)
+            starts, ends = np.insert(starts, at + 1, mark[at]), np.insert(np.where(apart, mark, ends), at + 1, ends[at])
+            which, ids, sizes = self._look_up(part, starts, ends)
             # The end id is the last entry, and follows the last word of each document.
-            which = np.insert(which, np.searchsorted(starts, bounds[1:]), len(self.known))
-            table_starts = np.r_[self.starts, self.starts[-1] + 1]
-            sizes = np.diff(table_starts)[which]
-            total = np.r_[0, np.cumsum(sizes)]
-            at = np.arange(total[-1]) + np.repeat(table_starts[which] - total[:-1], sizes)
-            yield np.r_[self.ids, np.uint32(END)][at], np.diff(np.r_[0, total[1:][which == len(self.known)]])
-
-    def _look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        hashes = range_hashes(prefix_hashes(data), starts, ends)
-        distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-        new = ~np.isin(distinct, self.known, assume_unique=True)
-        found = self.encode([bytes(data[starts[i] : ends[i]]).decode() for i in example[new]])
-        known = np.r_[self.known, distinct[new]]
-        order = np.argsort(known)
-        sizes = np.r_[np.diff(self.starts), [len(x) for x in found]].astype(np.int64)
-        begins = np.r_[self.starts[:-1], self.starts[-1] + np.cumsum(sizes[len(self.known) :]) - sizes[len(self.known) :]]
-        ids = np.r_[self.ids, np.array([i for x in found for i in x], np.uint32)]
-        sizes, begins = sizes[order], begins[order]
-        self.known, self.starts = known[order], np.r_[0, np.cumsum(sizes)]
-        self.ids = ids[np.arange(self.starts[-1]) + np.repeat(begins - self.starts[:-1], sizes)]
-        return np.searchsorted(self.known, distinct)[which]
+            which = np.insert(which, np.searchsorted(starts, bounds[1:]), len(sizes) - 1)
+            begins, counts = np.cumsum(sizes) - sizes, sizes[which]
+            total = np.cumsum(counts)
+            yield ids[np.arange(total[-1]) + np.repeat(begins[which] - total + counts, counts)], np.diff(total[which == len(sizes) - 1], prepend=0)
+
+    def _look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which distinct word each one is, the ids of all distinct words and of the end, and
+        how many each has."""
+        hashes, example, which = np.unique(range_hashes(prefix_hashes(data), starts, ends), return_index=True, return_inverse=True)
+        place = (hashes % np.uint64(KNOWN)).astype(np.int64)
+        new = np.flatnonzero(self.known[place] != hashes)
+        sizes, rows = self.sizes[place], self.ids[place]
+        text = data.tobytes()
+        found = self.encode([text[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)])
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        flat = np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(counts.sum()))
+        width = max(KNOWN_IDS, int(counts.max(initial=0)))
+        if width > KNOWN_IDS:
+            rows = np.pad(rows, ((0, 0), (0, width - KNOWN_IDS)))
+        rows[np.repeat(new, counts), np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts)] = flat
+        sizes[new] = counts
+        short = new[counts <= KNOWN_IDS]
+        # If two new words have one place, the same one must win in every column.
+        short = short[np.unique(place[short], return_index=True)[1]]
+        self.known[place[short]], self.sizes[place[short]], self.ids[place[short]] = hashes[short], sizes[short], rows[short, :KNOWN_IDS]
+        return which, np.append(rows[np.arange(width) < sizes[:, None]], np.uint32(END)), np.append(sizes, 1)
+
+
+@functools.cache
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker."""
+    return Encoder(path)
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
@@ -91,22 +120,25 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
     firsts = [int(ids.max(initial=END)) + 1]
     for _ in range(ROUNDS):
         pairs = symbols[:-1] << 32 | symbols[1:]
-        bins = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+        bins = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).view(np.int64)
         counts = np.bincount(bins, minlength=BINS)
-        least = max(LEAST, int(np.partition(counts, -ROUND_RULES)[-ROUND_RULES]))
-        frequent, counts = np.unique(pairs[np.flatnonzero(counts[bins] >= least)], return_counts=True)
-        frequent = frequent[counts >= LEAST]
+        # Pairs that share a bin are rare; one of them stands for it, others wait a round.
+        example = np.zeros(BINS, np.int64)
+        example[bins] = pairs
+        frequent = np.flatnonzero(counts >= max(LEAST, int(np.partition(counts, -ROUND_RULES)[-ROUND_RULES])))
         if not len(frequent):
             break
-        rule = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
-        chosen = frequent[rule] == pairs
+        rule = np.full(BINS, -1)
+        rule[frequent] = firsts[-1] + np.arange(len(frequent))
+        new = rule[bins]
+        chosen = (new >= 0) & (example[bins] == pairs)
         # Of overlapping pairs, every second is replaced.
         at = np.arange(len(chosen))
         start = np.maximum.accumulate(np.where(chosen, 0, at + 1))
         chosen &= (at - start) % 2 == 0
-        symbols[:-1][chosen] = firsts[-1] + rule[chosen]
+        symbols[:-1][chosen] = new[chosen]
         symbols = symbols[np.r_[True, ~chosen]]
-        rules.append(np.stack([frequent >> 32, frequent & 0xFFFFFFFF], 1))
+        rules.append(np.stack([example[frequent] >> 32, example[frequent] & 0xFFFFFFFF], 1))
         firsts.append(firsts[-1] + len(frequent))
     return symbols, np.concatenate([np.zeros((0, 2), np.int64), *rules]), firsts
 
@@ -169,11 +201,11 @@ def write_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     have their own entry."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, shard = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encode_texts, part, shard = encoder(tokenizer).documents, TaskContext.get().partitionId(), 0
         ids, doc_ids, sizes, held = [], [], [], 0
         for batch in batches:
             at = 0
-            for found, counts in encoder.documents(batch.column("text")):
+            for found, counts in encode_texts(batch.column("text")):
                 ids.append(found), sizes.append(counts)
                 doc_ids += batch.column("doc_id")[at : at + len(counts)].to_pylist()
                 at, held = at + len(counts), held + len(found)
