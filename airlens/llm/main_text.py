@@ -120,10 +120,11 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     start, region = 0, (0, 0)
     for at, piece in enumerate(pieces):
         if piece.tag:
-            total += 0.0 if piece.tag in ARTICLE else weights.get(piece.tag, UNKNOWN)
-        else:
+            # Within a marked article, tags tell nothing.
+            total += 0.0 if piece.article else weights.get(piece.tag, 0.0 if piece.tag in INLINE else UNKNOWN)
+        elif not (piece.framed and piece.article):
             total += len(piece.text.split()) * (-WORD if piece.framed else WORD)
-        if total <= 0:
+        if total < 0:
             total, start = 0.0, at + 1
         elif total > best:
             best, region = total, (start, at + 1)

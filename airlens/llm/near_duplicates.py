@@ -30,6 +30,8 @@ MINHASHES = 2 * BANDS * BAND_ROWS
 SHARED_MINHASHES = int(MINHASHES * (SIMILARITY / 100 - 4 * (SIMILARITY / 100 * (1 - SIMILARITY / 100) / MINHASHES) ** 0.5))
 #: Documents of one bucket that a task compares with each other, or with as many others.
 BLOCK = 1000
+#: Neighbours in a bucket that each document is tried with before all others.
+TRIED_FIRST = 16
 
 _FACTORS = mix(np.arange(1, MINHASHES + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | np.uint32(1)
 _FINGERPRINT = f"{ROW} long, n_shingles long, node long, minhashes binary, bands array<long>"
@@ -92,10 +94,10 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meeting(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
     """The pairs of a bucket's documents (or between two blocks of them) that share enough
-    minhashes and lie in different components. The rows come sorted by bucket; the last
-    bucket of a batch waits for the next one."""
+    minhashes and lie in different components, at most ``reach`` rows apart. The rows come
+    sorted by bucket and node; the last bucket of a batch waits for the next one."""
     rest = None
     for batch in itertools.chain(batches, [None]):
         rows = pa.Table.from_batches([x for x in (rest, batch) if x is not None]).combine_chunks() if rest or batch else None
@@ -109,7 +111,7 @@ def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.repeat(new[1:], np.diff(new))[:done]
         hashes = np.frombuffer(b"".join(rows.column("minhashes").slice(0, done).to_pylist()), np.uint32).reshape(-1, MINHASHES)
         at, step = np.arange(done), 1
-        while len(at := at[at + step < end[at]]):
+        while step <= reach and len(at := at[at + step < end[at]]):
             other = at + step
             try_ = (component[at] != component[other]) & ((left[at] == right[at]) | (block[at] != block[other]))
             a, b = at[try_], other[try_]
@@ -124,6 +126,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar, "a long, b long"), "similar")
 
 
+def _still_apart(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, reach: int) -> DataFrame:
+    """Pairs to try, from the buckets whose documents lie in several components."""
+    labelled = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    split = (labelled.join(mixed.select("key"), "key").join(sketches, "node")
+             .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}))
+    return (split.select("key", "left", "right", "block", "node", "component", "minhashes")
+            .repartition("key", "left", "right").sortWithinPartitions("key", "left", "right", "node")
+            .mapInArrow(lambda batches: _meeting(batches, reach), "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The component of every row of ``docs (doc_id, text, ...)``.
 
@@ -134,8 +150,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     other has a null id.
 
     Texts with equal sets are one node, whatever their number. Of each bucket, the first
-    node is tried with all others; after that only pairs are tried whose components differ.
-    So a large group of near copies costs a few comparisons for each copy."""
+    node is tried with all others, then each with some, and at last all pairs whose components
+    still differ. So a large group of near copies costs a few comparisons for each copy."""
     docs = numbered(docs.select("doc_id", "text"))
     prints = stored(
         docs.select(ROW, "text").mapInArrow(_fingerprints, _FINGERPRINT)
@@ -154,17 +170,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = _confirmed(buckets.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), sets)
     labels = components(stars)
 
-    labelled = (buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    split = (labelled.join(mixed.select("key"), "key").join(nodes.select("node", "minhashes"), "node")
-             .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}))
-    met = (split.select("key", "left", "right", "block", "node", "component", "minhashes")
-           .repartition("key", "left", "right").sortWithinPartitions("key", "left", "right")
-           .mapInArrow(_meeting, "a long, b long").distinct())
-    labels = components(stars.unionByName(_confirmed(met, sets)))
+    links, sketches = stars, nodes.select("node", "minhashes")
+    for reach in (TRIED_FIRST, 2 * BLOCK):
+        found = _confirmed(_still_apart(buckets, labels, sketches, reach), sets)
+        links = links.unionByName(found)
+        labels = components(links)
 
     placed = prints.select("doc_id", "n_shingles", ROW, "node").join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node", F.col(ROW)))

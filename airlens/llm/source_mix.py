@@ -52,7 +52,7 @@ def _settle(state: Column, unit: Column) -> Column:
     rest_settled = F.when(up, gain == room(rest)).otherwise(loss == words(rest))
     moved = F.when(up, gain).otherwise(-loss)
     changed = lambda x, by: x.withField("share", F.greatest(F.lit(0.0), F.least(F.lit(1.0), x["share"] + by / x["size"])))
-    done = F.struct(F.when(rest_settled, rest[ROW]).otherwise(unit[ROW]).alias(ROW), F.when(rest_settled, rest["size"]).otherwise(unit["size"]).alias("size"),
+    done = F.struct(F.when(rest_settled, rest[ROW]).otherwise(unit[ROW]).alias(ROW), *(F.when(rest_settled, rest[x]).otherwise(unit[x]).alias(x) for x in ("size", "draw")),
                     (up == rest_settled).alias("more"))
     return F.struct(F.when(rest_settled, changed(unit, -moved)).otherwise(changed(rest, moved)).alias("rest"),
                     F.concat(state["settled"], F.array(done)).alias("settled"))
@@ -67,7 +67,7 @@ def _settled(units: DataFrame, groups: Column, seed: int, level: int) -> DataFra
     unit = F.struct((-F.col("size")).alias("order"), _draw(seed, level, "draw").alias("draw"), "doc_id", "copy", "size", "share", ROW)
     grouped = (units.withColumn("group", F.floor(_draw(seed, level, "group") * groups))
                .groupBy("source", "group").agg(F.array_sort(F.collect_list(unit)).alias("units")))
-    nothing = F.array().cast(f"array<struct<{ROW}:long,size:long,more:boolean>>")
+    nothing = F.array().cast(f"array<struct<{ROW}:long,size:long,draw:double,more:boolean>>")
     step = F.aggregate(F.slice("units", 2, F.greatest(F.size("units") - 1, F.lit(1))),
                        F.struct(F.col("units")[0].alias("rest"), nothing.alias("settled")), _settle)
     return stored(grouped.select("source", step.alias("done")), "rounded")
@@ -101,7 +101,7 @@ def rounded(units: DataFrame, seed: int) -> DataFrame:
     last = F.col("rest.draw") < F.col("rest.share")
     nothing = F.array(F.struct(F.col(f"rest.{ROW}").alias(ROW), last.alias("more")))
     large_first = F.array_sort("settled", lambda a, b: F.when(a["size"] != b["size"], F.signum(b["size"] - a["size"]))
-                               .otherwise(F.signum(a[ROW] - b[ROW])).cast("int"))
+                               .otherwise(F.signum(a["draw"] - b["draw"])).cast("int"))
     over = (last.cast("int") - F.col("rest.share")) * F.col("rest.size")
     balanced = F.aggregate(large_first, F.struct(over.alias("over"), nothing.alias("all")), _balance)
     return union([*settled, done.select(F.explode(balanced["all"]).alias("x")).select("x.*")])

@@ -49,7 +49,7 @@ def word_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         columns = [(start, end, np.ones(len(start), bool))]
         columns += [(start, np.minimum(start + n, end), start + n <= end) for n in STARTS]
         columns += [(start + k, np.minimum(start + k + WITHIN, end), start + k + WITHIN <= end) for k in range(1, 8)]
-        entries = np.full((len(start), len(columns)), -1)
+        entries = np.full((len(start), len(columns)), -1, np.int32)
         for k, (a, b, long_enough) in enumerate(columns):
             kind = np.uint64(min(k, len(STARTS) + 1))
             hashes = mix(range_hashes(prefix, np.where(long_enough, a, start), b) + kind)
@@ -98,7 +98,7 @@ class Model:
             return
         docs = [(entries[distinct], which_own) for entries, which, bounds in word_features(texts)
                 for a, b in zip(bounds[:-1], bounds[1:], strict=True)
-                for distinct, which_own in [np.unique(which[a:b], return_inverse=True)]]
+                for distinct, which_own in [np.unique(which[a:b].astype(np.int32), return_inverse=True)]]
         fold = np.random.default_rng(seed).permutation(len(docs)) % FOLDS
         counts = np.zeros((FOLDS, 2, TABLE), np.float32)
         for (entries, _), f, y in zip(docs, fold, toxic, strict=True):
@@ -118,6 +118,7 @@ class Model:
                     cut.append(_cut(word_inputs(entries, evidence)[which], starts, np.full(len(starts), len(which))))
                     owner.append(np.full(len(starts), d))
         inputs, mask = (np.concatenate(x) for x in zip(*cut, strict=True))
+        del docs, cut
         owner = np.concatenate(owner)
         # Each document counts alike, whatever its length.
         rng = np.random.default_rng(seed)
