@@ -25,20 +25,20 @@ HEADER_NAMES = {
 }
 FIELDS = list(HEADER_NAMES.values())
 
-# A comma outside double quotes: an even number of quotes follows it.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the cell after it: quoted as a whole, or whatever comes before the next comma.
+_CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
 def _cells(line):
-    cells = F.split(line, _SPLIT, -1)
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(1))
     return F.transform(cells, lambda c: F.when(
-        c.rlike(r'^".*"$'), F.regexp_replace(c.substr(F.lit(2), F.length(c) - 2), '""', '"')
+        c.rlike(r'(?s)\A".*"\z') & (F.length(c) > 1), F.regexp_replace(c.substr(F.lit(2), F.length(c) - 2), '""', '"')
     ).otherwise(c))
 
 
 def parse(lines: DataFrame) -> DataFrame:
     """Each non-empty data line with its cells, bound fields and reject ``reason`` (null if accepted)."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     df = lines.select("file_name", "line_no", "line", text.alias("text"))
     df = df.withColumn("cells", _cells(F.col("text")))

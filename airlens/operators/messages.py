@@ -96,7 +96,7 @@ def decode(messages: DataFrame, layouts: dict[str, dict[int, Layout]],
 
 def reading_time(c: Column) -> Column:
     """Epoch seconds text as a UTC timestamp; null unless the text is a whole number in range."""
-    secs = F.when(c.rlike(r"^[+-]?\d{1,12}$"), c.try_cast("bigint"))
+    secs = F.when(c.rlike(r"^[+-]?\d+\z"), c.try_cast("bigint"))
     return F.when(F.abs(secs) <= 253402300799, F.timestamp_seconds(secs))
 
 
@@ -177,7 +177,7 @@ def late(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
                     (F.unix_micros("reached") - F.unix_micros("timestamp")).alias("lag_us")))
 
 
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def key_audit(messages: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Jobs that write (streams, sinks, exports) take explicit paths. When a caller gives
 none, they use a fresh folder under the session's ``spark.checkpoint.dir``, the
-shared folder a cluster names for this purpose. A session without that setting
-(a local test, say) gets a temporary folder set as its checkpoint directory.
+shared folder a cluster names for this purpose. A local session without that setting
+gets a temporary folder set as its checkpoint directory; on a cluster it must be set.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         context = None
     if context is not None:
         root = root or context.getCheckpointDir()
-        if not root:
+        if not root and context.master.startswith("local"):
             root = tempfile.mkdtemp(prefix="airlens-")
             context.setCheckpointDir(root)
     if not root:

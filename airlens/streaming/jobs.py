@@ -3,18 +3,18 @@
 Every job needs a checkpoint location: a restart on the same checkpoint resumes
 after the last committed micro-batch and adds nothing again, while a new checkpoint
 replays from the earliest input. Sinks written from ``foreachBatch`` write each
-batch into its own ``batch_id=<n>`` folder with overwrite, so a batch replayed after
-a failure replaces its own output instead of appending it twice.
+batch into a folder of its own with overwrite, named by the query and the batch number:
+a batch replayed after a failure replaces its own output instead of appending it twice,
+and another query on the same table adds to it.
 
 Positions landed twice are dropped with streaming de-duplication on the message
-position; its state holds one key per position seen. Give ``dedup_watermark`` (for
-example ``"7 days"``) to bound that state by the message create time, at the cost of
-dropping duplicates that land later than the watermark allows.
+position; its state holds one key per position kept.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +24,19 @@ from pyspark.sql.types import StructType
 
 from airlens.operators import alerts, feed, history_csv, live, messages, summaries
 from airlens.operators.messages import HISTORY_FIELDS, HISTORY_TOPIC, POSITION
-from airlens.session import checkpointed
 
 BATCH_DIR = "batch_id"
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"{BATCH_DIR}={batch_id}")
+def _batch_path(root: str, batch: DataFrame, batch_id: int) -> str:
+    """The folder of a micro-batch. A query keeps its id when it restarts on its checkpoint."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return os.path.join(root, f"{BATCH_DIR}={query}-{batch_id}")
+
+
+def _missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
@@ -40,22 +46,16 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
     """
     reader = spark.read.option("mergeSchema", "true")
     if schema:
-        reader = reader.schema(schema + f", {BATCH_DIR} bigint")
+        reader = reader.schema(schema + f", {BATCH_DIR} string")
     try:
         df = reader.parquet(root)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or not _missing(error):
             raise
         return spark.createDataFrame([], schema)
     return df.drop(BATCH_DIR)
 
 
-def _dedup(df: DataFrame, watermark: str | None, time_col: str = "timestamp") -> DataFrame:
-    if watermark:
-        return df.withWatermark(time_col, watermark).dropDuplicatesWithinWatermark(POSITION)
-    return df.dropDuplicates(POSITION)
-
-
 def _start(writer, checkpoint: str, available_now: bool, trigger: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -68,18 +68,17 @@ def _start(writer, checkpoint: str, available_now: bool, trigger: str | None) ->
 # ---------------------------------------------------------------- history alerts
 
 
-def alert_stream(messages_stream: DataFrame, schemas: DataFrame,
-                 dedup_watermark: str | None = None) -> DataFrame:
+def alert_stream(messages_stream: DataFrame, schemas: DataFrame) -> DataFrame:
     """Unhealthy PM2.5 days of the history topic as JSON alerts, one per position."""
     hist = messages_stream.where(F.col("topic") == HISTORY_TOPIC).drop("key")
     decoded = messages.decode(hist, messages.topic_layouts(schemas, [HISTORY_TOPIC]), HISTORY_FIELDS)
     kept = summaries.in_band(decoded.where(F.col("reason").isNull()))
-    return alerts.as_json(_dedup(kept, dedup_watermark), keep=POSITION)
+    return alerts.as_json(kept.dropDuplicates(POSITION), keep=POSITION)
 
 
 def deliver_alerts(messages_stream: DataFrame, schemas: DataFrame, table: str, checkpoint: str,
                    console_rows: int = 20, available_now: bool = False,
-                   trigger: str | None = None, dedup_watermark: str | None = None) -> StreamingQuery:
+                   trigger: str | None = None) -> StreamingQuery:
     """Append each micro-batch of alerts to the alert table and print it to the console.
 
     The batch is read once (persisted) for both sinks.
@@ -87,25 +86,24 @@ def deliver_alerts(messages_stream: DataFrame, schemas: DataFrame, table: str, c
     def both(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.write.mode("overwrite").parquet(_batch_path(table, batch_id))
+            batch.write.mode("overwrite").parquet(_batch_path(table, batch, batch_id))
             batch.show(console_rows, truncate=False)
         finally:
             batch.unpersist()
 
-    stream = alert_stream(messages_stream, schemas, dedup_watermark)
+    stream = alert_stream(messages_stream, schemas)
     return _start(stream.writeStream.foreachBatch(both), checkpoint, available_now, trigger)
 
 
 def republish_alerts(messages_stream: DataFrame, schemas: DataFrame, checkpoint: str,
                      path: str | None = None, topic: str = "unhealthyPM25", fmt: str = "parquet",
-                     available_now: bool = False, trigger: str | None = None,
-                     dedup_watermark: str | None = None, **options: str) -> StreamingQuery:
+                     available_now: bool = False, trigger: str | None = None, **options: str) -> StreamingQuery:
     """Publish the JSON alerts as messages (null key, UTF-8 value) on a second topic.
 
     ``fmt="kafka"`` with ``kafka.bootstrap.servers`` publishes to a broker; the default
     lands the messages as Parquet files, whose sink commits exactly once per batch.
     """
-    out = alerts.as_messages(alert_stream(messages_stream, schemas, dedup_watermark), topic)
+    out = alerts.as_messages(alert_stream(messages_stream, schemas), topic)
     writer = out.writeStream.format(fmt).options(**options)
     if fmt == "kafka":
         writer = writer.option("topic", topic)
@@ -118,11 +116,10 @@ def republish_alerts(messages_stream: DataFrame, schemas: DataFrame, checkpoint:
 
 
 def live_alerts(messages_stream: DataFrame, schemas: DataFrame, path: str, checkpoint: str,
-                available_now: bool = False, trigger: str | None = None,
-                dedup_watermark: str | None = None) -> StreamingQuery:
+                available_now: bool = False, trigger: str | None = None) -> StreamingQuery:
     """Unhealthy live PM2.5 readings, one row per position, to a Parquet sink."""
     readings = messages.live_readings(messages_stream, schemas, dedup=False)
-    out = live.in_band(_dedup(readings, dedup_watermark, time_col="message_time"))
+    out = live.in_band(readings).dropDuplicates(POSITION)
     return _start(out.writeStream.format("parquet").option("path", path), checkpoint,
                   available_now, trigger)
 
@@ -131,8 +128,7 @@ WINDOW_COLUMNS = "city string, window_start timestamp, readings bigint, mean_pm2
 
 
 def hourly_windows(messages_stream: DataFrame, schemas: DataFrame, table: str, checkpoint: str,
-                   available_now: bool = False, trigger: str | None = None,
-                   dedup_watermark: str | None = None) -> StreamingQuery:
+                   available_now: bool = False, trigger: str | None = None) -> StreamingQuery:
     """Hourly PM2.5 windows per city, updated whenever a reading arrives, however late.
 
     Update mode emits each changed window's full current value; each micro-batch
@@ -141,12 +137,14 @@ def hourly_windows(messages_stream: DataFrame, schemas: DataFrame, table: str, c
     city and hour.
     """
     readings = messages.live_readings(messages_stream, schemas, dedup=False)
-    deduped = _dedup(readings, dedup_watermark, time_col="message_time")
-    windows = live.hourly_windows(deduped)
+    windows = live.hourly_windows(readings.dropDuplicates(POSITION))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", live.utc_day(F.col("window_start")))
-        upsert_rows(batch.sparkSession, rows, table, ["city", "window_start"], ["day"])
+        rows = batch.withColumn("day", live.utc_day(F.col("window_start"))).persist()
+        try:
+            upsert_rows(batch.sparkSession, rows, table, ["city", "window_start"], ["day"])
+        finally:
+            rows.unpersist()
 
     return _start(windows.writeStream.outputMode("update").foreachBatch(upsert), checkpoint,
                   available_now, trigger)
@@ -156,7 +154,9 @@ def latest_windows(spark: SparkSession, table: str) -> DataFrame:
     """The current value of every hourly window written by ``hourly_windows``."""
     try:
         rows = spark.read.parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
         return spark.createDataFrame([], WINDOW_COLUMNS)
     return rows.select("city", "window_start", "readings", "mean_pm25", "max_pm25")
 
@@ -175,10 +175,10 @@ def feed_readings(responses_stream: DataFrame, readings_path: str, rejects_path:
         try:
             (batch.where(F.col("reason").isNull())
              .select("fetch_id", "fetched_at", "timestamp", "city", "pm25", "h", "t", "w")
-             .write.mode("overwrite").parquet(_batch_path(readings_path, batch_id)))
+             .write.mode("overwrite").parquet(_batch_path(readings_path, batch, batch_id)))
             (batch.where(F.col("reason").isNotNull())
              .select("fetch_id", "city", "fetched_at", "http_status", "reason", "payload")
-             .write.mode("overwrite").parquet(_batch_path(rejects_path, batch_id)))
+             .write.mode("overwrite").parquet(_batch_path(rejects_path, batch, batch_id)))
         finally:
             batch.unpersist()
 
@@ -233,10 +233,10 @@ def ingest_csv(lines_stream: DataFrame, rows_path: str, rejects_path: str, check
         try:
             (parsed.where(F.col("reason").isNull())
              .select("file_name", "line_no", *history_csv.FIELDS)
-             .write.mode("overwrite").parquet(_batch_path(rows_path, batch_id)))
+             .write.mode("overwrite").parquet(_batch_path(rows_path, batch, batch_id)))
             (parsed.where(F.col("reason").isNotNull())
              .select("file_name", "line_no", "line", "reason")
-             .write.mode("overwrite").parquet(_batch_path(rejects_path, batch_id)))
+             .write.mode("overwrite").parquet(_batch_path(rejects_path, batch, batch_id)))
         finally:
             parsed.unpersist()
 
@@ -256,8 +256,8 @@ def _with_block(df: DataFrame) -> DataFrame:
 
 def create_archive(prior: DataFrame, path: str) -> None:
     """Write an existing archive table into the upsert layout: Parquet partitioned by
-    topic, topic partition and offset block, one row per position."""
-    (_with_block(messages.dedup_positions(prior)).repartition(*ARCHIVE_PARTITIONS)
+    topic, topic partition and offset block. ``prior`` has one row per position."""
+    (_with_block(prior).repartition(*ARCHIVE_PARTITIONS)
      .write.mode("errorifexists").partitionBy(*ARCHIVE_PARTITIONS).parquet(path))
 
 
@@ -266,6 +266,31 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path).drop("block")
 
 
+def _pending(path: str) -> str:
+    return path.rstrip("/") + "_pending"
+
+
+def _overwrite(rows: DataFrame, path: str, partitions: list[str]) -> None:
+    # One file per rewritten partition: partitions are bounded (an offset block, a day).
+    (rows.repartition(*partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(path))
+
+
+def finish_upserts(spark: SparkSession, path: str, partitions: list[str]) -> None:
+    """Repeat the last overwrite of a table if the job stopped within it. Its rows were
+    written beside the table before, so none are lost."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_pending(path))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return
+    names = {x.getPath().getName() for x in files.listStatus(folder)}
+    for name in sorted(x for x in names if not x.endswith(".done") and f"{x}.done" not in names):
+        written = f"{_pending(path)}/{name}"
+        if files.exists(spark._jvm.org.apache.hadoop.fs.Path(written, "_SUCCESS")):
+            _overwrite(spark.read.parquet(written), path, partitions)
+        files.create(spark._jvm.org.apache.hadoop.fs.Path(f"{written}.done")).close()
+
+
 def upsert_rows(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
                 partitions: list[str]) -> None:
     """Upsert ``batch`` into the Parquet table at ``path`` on ``keys``.
@@ -273,15 +298,19 @@ def upsert_rows(spark: SparkSession, batch: DataFrame, path: str, keys: list[str
     The table is partitioned by ``partitions`` (columns the batch carries). Only the
     partitions the batch touches are rewritten: their current rows minus the batch's
     keys, plus the batch, with dynamic partition overwrite; the join on the partition
-    columns prunes the read to those partitions. The merged rows are checkpointed first,
-    so the overwrite never reads the files it replaces. The table is read with the
+    columns prunes the read to those partitions. The merged rows are first written beside
+    the table, and a job that stops while it overwrites takes them from there when it runs
+    again. The table is read with the
     batch's columns plus its own, so a new column appears with nulls in older rows. A
     batch replayed after a failure gives the same table.
     """
+    finish_upserts(spark, path, partitions)
     try:
         existing = spark.read.parquet(path).schema
-    except AnalysisException:
-        batch.repartition(*partitions).write.partitionBy(*partitions).parquet(path)
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
+        batch.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
         return
     names = set(batch.columns)
     schema = StructType(list(batch.schema.fields) + [f for f in existing.fields if f.name not in names])
@@ -289,10 +318,11 @@ def upsert_rows(spark: SparkSession, batch: DataFrame, path: str, keys: list[str
     touched = batch.select(*partitions).distinct()
     kept = (current.join(touched, partitions, "left_semi")
             .join(batch.select(*keys), keys, "left_anti"))
-    # One file per rewritten partition: partitions are bounded (an offset block, a day).
-    merged = checkpointed(kept.unionByName(batch, allowMissingColumns=True)).repartition(*partitions)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
+    written = f"{_pending(path)}/{time.time_ns()}"
+    kept.unionByName(batch, allowMissingColumns=True).write.parquet(written)
+    finish_upserts(spark, path, partitions)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(written)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
@@ -319,7 +349,7 @@ def archive_messages(messages_stream: DataFrame, schemas: DataFrame, path: str,
         try:
             spark = batch.sparkSession
             (batch.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason")
-             .write.mode("overwrite").parquet(_batch_path(rejects_path, batch_id)))
+             .write.mode("overwrite").parquet(_batch_path(rejects_path, batch, batch_id)))
             good = messages.dedup_positions(batch.where(F.col("reason").isNull()).select(*POSITION, *fields))
             upsert_batch(spark, good, path)
         finally:
