@@ -202,8 +202,17 @@ def country_daily(archive: DataFrame) -> DataFrame:
 
 def city_monthly(archive: DataFrame) -> DataFrame:
     """PM2.5 medians per city and month: rows, distinct days, mean, min and max."""
+    return _monthly(archive).drop("exact_mean")
+
+
+def _monthly(archive: DataFrame) -> DataFrame:
+    """``city_monthly`` with a mean that does not depend on the order of rows, for ranking:
+    from a decimal sum, unless a value does not fit a decimal."""
+    exact = F.col("m").try_cast("decimal(28,10)")
+    exact_mean = F.when(F.count(exact) == F.count("m"), (F.sum(exact) / F.count("m")).cast("double")).otherwise(F.avg("m"))
     return (pm25_values(archive).withColumn("month", F.substring("date", 1, 7))
             .groupBy("country", "city", "month").agg(
+                exact_mean.alias("exact_mean"),
                 F.count(F.lit(1)).alias("rows"), F.count_distinct("date").alias("days"),
                 F.avg("m").alias("mean_median"), F.min("m").alias("min_median"),
                 F.max("m").alias("max_median")))
@@ -211,8 +220,8 @@ def city_monthly(archive: DataFrame) -> DataFrame:
 
 def worst_cities_monthly(archive: DataFrame, top: int = 10) -> DataFrame:
     """Per month, the cities with the highest mean PM2.5 median, ties at the cut kept."""
-    monthly = city_monthly(archive)
-    w = Window.partitionBy("month").orderBy(F.col("mean_median").desc())
+    monthly = _monthly(archive)
+    w = Window.partitionBy("month").orderBy(F.col("exact_mean").desc())
     return (monthly.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= top)
             .select("month", F.col("rank").cast("int"), "country", "city", "mean_median", "days"))
 
