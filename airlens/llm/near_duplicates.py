@@ -3,7 +3,9 @@
 A table key of the usual banding takes as many minhashes as it has parts, and every table
 its own. Here the keys of all tables are combined from two small collections: with 10 band
 hashes in each, their pairs make 100 tables, for the price of 20 bands instead of 200.
-Documents that meet in a table are compared on all minhashes, and what may be similar is
+Documents that meet in a table are compared on sketches: all their minhashes, and the parity
+of the shingles that fall on each of 2,048 bits. Bits that differ never outnumber the shingles
+that differ, so this bound rules out pairs without losing a link. What may be similar is
 confirmed on the full sets of shingles."""
 
 from __future__ import annotations
@@ -28,13 +30,15 @@ BANDS, BAND_ROWS = 10, 3
 MINHASHES = 2 * BANDS * BAND_ROWS
 #: Similar documents share fewer minhashes than this once in 30,000 times.
 SHARED_MINHASHES = int(MINHASHES * (SIMILARITY / 100 - 4 * (SIMILARITY / 100 * (1 - SIMILARITY / 100) / MINHASHES) ** 0.5))
+#: 32-bit words of the parity bits.
+PARITY = 64
 #: Documents of one bucket that a task compares with each other, or with as many others.
 BLOCK = 1000
 #: Neighbours in a bucket that each document is tried with before all others.
 TRIED_FIRST = 16
 
 _FACTORS = mix(np.arange(1, MINHASHES + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | np.uint32(1)
-_FINGERPRINT = f"{ROW} long, n_shingles long, node long, minhashes binary, bands array<long>"
+_FINGERPRINT = f"{ROW} long, n_shingles long, node long, sketch binary, bands array<long>"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -58,6 +62,20 @@ def minhashes(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of shingles falls on it."""
+    counts = np.bincount((shingles % np.uint64(32 * PARITY)).astype(np.int64), minlength=32 * PARITY)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint32)
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the documents of two tables of sketches, row by row, need to be compared in full."""
+    near = (a[:, :MINHASHES] == b[:, :MINHASHES]).sum(1) >= SHARED_MINHASHES
+    differ = np.bitwise_count(a[:, MINHASHES:-1] ^ b[:, MINHASHES:-1]).sum(1, dtype=np.int64)
+    sizes = a[:, -1].astype(np.int64) + b[:, -1]
+    return near & ((100 + SIMILARITY) * differ <= (100 - SIMILARITY) * sizes)
+
+
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, nodes, sketches, bands = [], [], [], []
@@ -70,12 +88,12 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             parts = low.astype(np.uint64).reshape(2 * BANDS, BAND_ROWS)
             bands.append(mix(parts[:, 0] << np.uint64(32) | parts[:, 1]) ^ mix(parts[:, 2] + np.uint64(1)))
             nodes.append(mix(shingles).sum(dtype=np.uint64).astype(np.int64))
-            sketches.append(low.tobytes())
+            sketches.append(np.r_[low, parity_bits(shingles), np.uint32(len(shingles))].tobytes())
         bands = pa.array([None if x is None else x.astype(np.int64) for x in bands], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays(
             [batch.column(ROW), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
              pa.array(sketches, pa.binary()), bands],
-            names=[ROW, "n_shingles", "node", "minhashes", "bands"])
+            names=[ROW, "n_shingles", "node", "sketch", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +113,8 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _meeting(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """The pairs of a bucket's documents (or between two blocks of them) that share enough
-    minhashes and lie in different components, at most ``reach`` rows apart. The rows come
+    """The pairs of a bucket's documents (or between two blocks of them) that may be similar
+    and lie in different components, at most ``reach`` rows apart. The rows come
     sorted by bucket and node; the last bucket of a batch waits for the next one."""
     rest = None
     for batch in itertools.chain(batches, [None]):
@@ -109,13 +127,13 @@ def _meeting(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.Recor
         done = len(rows) if batch is None else int(new[-2])
         rest = rows.slice(done).combine_chunks().to_batches()[0] if done < len(rows) else None
         end = np.repeat(new[1:], np.diff(new))[:done]
-        hashes = np.frombuffer(b"".join(rows.column("minhashes").slice(0, done).to_pylist()), np.uint32).reshape(-1, MINHASHES)
+        sketches = np.frombuffer(b"".join(rows.column("sketch").slice(0, done).to_pylist()), np.uint32).reshape(done, -1)
         at, step = np.arange(done), 1
         while step <= reach and len(at := at[at + step < end[at]]):
             other = at + step
             try_ = (component[at] != component[other]) & ((left[at] == right[at]) | (block[at] != block[other]))
             a, b = at[try_], other[try_]
-            near = (hashes[a] == hashes[b]).sum(1) >= SHARED_MINHASHES
+            near = may_be_similar(sketches[a], sketches[b])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(f(node[a[near]], node[b[near]]), pa.int64()) for f in (np.minimum, np.maximum)], names=["a", "b"])
             step += 1
@@ -135,7 +153,7 @@ def _still_apart(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, rea
              .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}))
-    return (split.select("key", "left", "right", "block", "node", "component", "minhashes")
+    return (split.select("key", "left", "right", "block", "node", "component", "sketch")
             .repartition("key", "left", "right").sortWithinPartitions("key", "left", "right", "node")
             .mapInArrow(lambda batches: _meeting(batches, reach), "a long, b long").distinct())
 
@@ -157,7 +175,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         docs.select(ROW, "text").mapInArrow(_fingerprints, _FINGERPRINT)
         .join(docs.select(ROW, "doc_id"), ROW), "fingerprints")
     nodes = prints.where("node is not null").groupBy("node").agg(
-        F.min(ROW).alias(ROW), F.first("minhashes").alias("minhashes"), F.first("bands").alias("bands"))
+        F.min(ROW).alias(ROW), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
     tables = [F.xxhash64(F.lit(i * BANDS + j), F.col("bands")[i], F.col("bands")[BANDS + j])
               for i in range(BANDS) for j in range(BANDS)]
     keys = nodes.select("node", F.explode(F.array(*tables)).alias("key"))
@@ -170,7 +188,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = _confirmed(buckets.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), sets)
     labels = components(stars)
 
-    links, sketches = stars, nodes.select("node", "minhashes")
+    links, sketches = stars, nodes.select("node", "sketch")
     for reach in (TRIED_FIRST, 2 * BLOCK):
         found = _confirmed(_still_apart(buckets, labels, sketches, reach), sets)
         links = links.unionByName(found)

@@ -57,6 +57,15 @@ def test_near_duplicates(spark, corpus):
     assert kept.columns == frame(spark, corpus).columns and kept.count() == len(set(component))
 
 
+def test_differing_parity_bits_never_outnumber_differing_shingles():
+    rng = np.random.default_rng(5)
+    for size in (1, 7, 40, 300, 5000):
+        shingles = rng.integers(0, 1 << 63, 2 * size).astype(np.uint64)
+        for changed in {0, size // 12, size // 5, size}:
+            a, b = near_duplicates.parity_bits(shingles[:size]), near_duplicates.parity_bits(shingles[changed : size + changed])
+            assert np.bitwise_count(a ^ b).sum() <= 2 * changed
+
+
 @pytest.mark.parametrize("group", [1, repeated_passages.GROUP])
 def test_repeated_passages(spark, corpus, group):
     n, seen = repeated_passages.PASSAGE, {}
