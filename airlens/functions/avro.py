@@ -8,8 +8,8 @@ followed by the branch value. Encoding is expressed with built-in functions
 (``octet_length``, shifts, ``hex``/``unhex``, ``concat``), so it runs inside
 generated code and needs no extra jar. Decoding is a short sequential walk over
 length prefixes, which column expressions cannot state without re-expanding every
-earlier position; it is a small byte reader run on executors over Arrow batches
-(see ``airlens.operators.messages.decode``).
+earlier position; it runs on executors over Arrow batches, one field of all rows at a
+time (see ``airlens.operators.messages.decode``).
 
 A message value is framed as byte ``0x00``, the schema id in 4 big-endian bytes,
 then the body.
@@ -20,6 +20,9 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -192,3 +195,114 @@ def decode_frame(value: bytes | None, layouts: dict[int, Layout]) -> tuple[int |
     if not utf8_ok:
         return sid, "utf8", {}
     return sid, None, fields
+
+
+def _read_longs(data: np.ndarray, pos: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The zig-zag varint of each row at pos: (values, next positions, whether well-formed)."""
+    z, pos, ok = np.zeros(len(pos), np.int64), pos.copy(), np.zeros(len(pos), bool)
+    rows = np.arange(len(pos))
+    for k in range(MAX_LONG_BYTES):
+        rows = rows[pos[rows] < end[rows]]
+        if not len(rows):
+            break
+        byte = data[pos[rows]].astype(np.int64)
+        pos[rows] += 1
+        if k == MAX_LONG_BYTES - 1:
+            # Any bit here makes a number beyond every possible length.
+            ok[rows[byte == 0]] = True
+            break
+        z[rows] |= (byte & 0x7F) << (7 * k)
+        ok[rows[byte < 0x80]] = True
+        rows = rows[byte >= 0x80]
+    return (z >> 1) ^ -(z & 1), pos, ok
+
+
+def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One binary value per row, copied from its range of the data."""
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    picked = data[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(picked)])
+
+
+def _is_utf8(value: bytes) -> bool:
+    try:
+        value.decode("utf-8")
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _utf8(strings: pa.Array) -> np.ndarray:
+    """Whether each value is UTF-8; values are looked at singly only if one is not."""
+    try:
+        strings.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return np.array([_is_utf8(x) for x in strings.to_pylist()], bool)
+    return np.ones(len(strings), bool)
+
+
+def decode_frames(values: pa.Array, topics: pa.Array, layouts: dict[str, dict[int, Layout]],
+                  fields: list[str]) -> list[pa.Array]:
+    """``decode_frame`` for a whole batch: schema ids, reasons and one array per field.
+
+    Values are grouped by topic and schema id; each field's length prefixes are then read
+    for all rows of the group at once."""
+    n = len(values)
+    values = values.cast(pa.large_binary())
+    null = values.is_null().to_numpy(zero_copy_only=False)
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + n + 1] if n else np.zeros(1, np.int64)
+    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    begin, end = offsets[:-1], offsets[1:]
+
+    framed = np.flatnonzero(~null & (end - begin >= 5))
+    ids = np.zeros(n, np.int32)
+    ids[framed] = data[begin[framed, None] + np.arange(1, 5)].copy().view(">i4")[:, 0]
+    reason = np.full(n, "short", object)
+    reason[null] = "null"
+    magic = data[begin[framed]] != 0
+    reason[framed] = np.where(magic, "magic", "unknown_schema")
+    no_id = np.ones(n, bool)
+    no_id[framed] = False
+
+    readable = framed[~magic]
+    starts, lengths = ({f: np.zeros(n, np.int64) for f in fields} for _ in range(2))
+    missing = {f: np.ones(n, bool) for f in fields}
+    topic_codes = topics.dictionary_encode()
+    codes = topic_codes.indices.fill_null(-1).to_numpy(zero_copy_only=False)
+    for code, topic in enumerate(topic_codes.dictionary.to_pylist()):
+        for sid, layout in layouts.get(topic, {}).items():
+            rows = readable[(codes[readable] == code) & (ids[readable] == sid)]
+            reason[rows] = "body"
+            pos, found = begin[rows] + 5, []
+            for name, kind in layout.fields:
+                present = np.ones(len(rows), bool)
+                if kind == OPTIONAL_STRING:
+                    inside = pos < end[rows]
+                    branch = np.full(len(rows), 1, np.uint8)
+                    branch[inside] = data[pos[inside]]
+                    present, ok = branch == 2, (branch == 0) | (branch == 2)
+                    rows, pos, present = rows[ok], pos[ok] + 1, present[ok]
+                    found = [(f, a[ok], b[ok], c[ok]) for f, a, b, c in found]
+                size, after, ok = _read_longs(data, pos, end[rows])
+                size, after = np.where(present, size, 0), np.where(present, after, pos)
+                ok = ~present | (ok & (size >= 0) & (size <= end[rows] - after))
+                rows, pos = rows[ok], (after + size)[ok]
+                found = [(f, a[ok], b[ok], c[ok]) for f, a, b, c in found] + [(name, after[ok], size[ok], present[ok])]
+            whole = pos == end[rows]
+            rows, valid = rows[whole], np.ones(int(whole.sum()), bool)
+            found = [(f, a[whole], b[whole], c[whole]) for f, a, b, c in found]
+            for _, start, size, _ in found:
+                valid &= _utf8(_slices(data, start, size))
+            reason[rows] = np.where(valid, None, "utf8")
+            for name, start, size, present in found:
+                if name in missing:
+                    kept = valid & present
+                    starts[name][rows[kept]], lengths[name][rows[kept]] = start[kept], size[kept]
+                    missing[name][rows[kept]] = False
+    texts = []
+    for f in fields:
+        text = _slices(data, starts[f], lengths[f]).cast(pa.string())
+        texts.append(pc.if_else(pa.array(missing[f]), pa.scalar(None, pa.string()), text))
+    return [pa.array(ids, mask=no_id), pa.array(reason, pa.string()), *texts]

@@ -5,17 +5,17 @@ timestampType). A value is the magic byte 0, a 4-byte big-endian schema id and a
 Avro body. Decoding checks each part and reads the body with the schema its header
 names, so every position either decodes or is returned as a reject with a reason.
 Audits are column expressions and aggregations keyed on the message position; the
-byte walk of decoding is a pandas UDF over Arrow batches.
+byte walk of decoding is an Arrow UDF that reads whole batches at once.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlens.functions.avro import Layout, decode_frame, encode_record, frame
+from airlens.functions.avro import Layout, decode_frames, encode_record, frame
 from airlens.sources import registry
 
 HISTORY_TOPIC = "airq.history"
@@ -35,7 +35,12 @@ OFFSET_BLOCK = 1 << 20
 
 
 def dedup_positions(df: DataFrame) -> DataFrame:
-    """Keep one row per message position; a position landed twice holds identical rows."""
+    """Keep one row per message position; a position landed twice holds identical rows.
+
+    Dealing the rows by position first leaves one sort: without it, Spark sorts the
+    payloads before the shuffle as well."""
+    if not df.isStreaming:
+        df = df.repartition(*POSITION)
     return df.dropDuplicates(POSITION)
 
 
@@ -63,7 +68,7 @@ def decode(messages: DataFrame, layouts: dict[str, dict[int, Layout]],
     name in ``fields``, null where the row's schema lacks it or the value is rejected.
     Each topic's values are read with the layouts registered under its subject.
 
-    The byte walk runs in a pandas UDF, so values move to Python in Arrow batches and
+    The byte walk runs in an Arrow UDF, one field of a whole batch at a time, and
     the work is spread over all partitions of the input.
     """
     out_type = T.StructType(
@@ -72,20 +77,9 @@ def decode(messages: DataFrame, layouts: dict[str, dict[int, Layout]],
     )
     names = [f.name for f in out_type.fields]
 
-    @F.pandas_udf(out_type)
-    def _decode(topic: pd.Series, value: pd.Series) -> pd.DataFrame:
-        ids, reasons = [], []
-        columns = {f: [] for f in fields}
-        empty = {}
-        for t, v in zip(topic, value):
-            sid, reason, decoded = decode_frame(v, layouts.get(t, empty))
-            ids.append(sid)
-            reasons.append(reason)
-            for f, column in columns.items():
-                column.append(decoded.get(f))
-        out = {"schema_id": pd.array(ids, dtype="Int32"), "reason": reasons}
-        out.update(columns)
-        return pd.DataFrame(out, columns=names)
+    @F.arrow_udf(out_type)
+    def _decode(topic: pa.Array, value: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(decode_frames(value, topic, layouts, fields), names)
 
     # Marked non-deterministic so that the optimizer never copies the UDF into a pushed
     # filter: each value is decoded exactly once, whatever is selected or filtered later.
