@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.operators import history_csv
+from airlens.session import fresh_dir
+from airlens.sinks.tables import publish, write_table
 from airlens.sources.tables import HISTORY_CSV, SCHEMAS, read_table
 
 
@@ -18,8 +20,15 @@ def history_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_csv.rejects(read_table(spark, data_dir, HISTORY_CSV))
 
 
-def history_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted CSV lines published as keyed, framed Avro history messages."""
-    rows = history_csv.normalize(read_table(spark, data_dir, HISTORY_CSV))
-    published = history_csv.to_messages(rows, read_table(spark, data_dir, SCHEMAS))
-    return published.select("file_name", "line_no", "topic", "key", "value")
+def history_csv_ingest(spark: SparkSession, data_dir: str, topic_dir: str | None = None,
+                       rejects_dir: str | None = None, kafka: dict[str, str] | None = None) -> DataFrame:
+    """Publishes accepted CSV lines as keyed, framed Avro history messages.
+
+    Messages are written to ``topic_dir`` and, with ``kafka`` options, sent to their topic.
+    Rejected lines go to ``rejects_dir`` with their reason. Returns the published messages.
+    """
+    lines = read_table(spark, data_dir, HISTORY_CSV)
+    write_table(history_csv.rejects(lines), rejects_dir or fresh_dir(spark, "history-rejects"))
+    messages = history_csv.to_messages(history_csv.normalize(lines), read_table(spark, data_dir, SCHEMAS))
+    return publish(messages.select("file_name", "line_no", "topic", "key", "value"),
+                   topic_dir or fresh_dir(spark, "history-topic"), kafka)
