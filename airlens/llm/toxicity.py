@@ -26,6 +26,8 @@ WINDOW, STEP = 48, 32
 #: One in so many windows, the most toxic ones, decide on a document.
 DECIDE = 4
 HIDDEN, TRAINING_STEPS, FOLDS = 8, 500, 5
+#: Windows of each training document that the network learns from.
+WINDOWS_LEARNT = 8
 #: Score from which a document counts as toxic.
 TOXIC = 0.3
 #: Entries of the table of words and character strings, and rows that a rare one counts as.
@@ -87,48 +89,57 @@ def _evidence(toxic: np.ndarray, all_: np.ndarray, rate: float) -> np.ndarray:
     return (np.log(share / (1 - share)) - np.log(rate / (1 - rate))).astype(np.float32)
 
 
+def _fold_inputs(texts: pa.Array, fold: np.ndarray, evidence: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some documents at a time, the inputs of their words by the evidence of each
+    document's fold, and the bounds of the documents."""
+    done = 0
+    for entries, which, bounds in word_features(texts):
+        own = np.repeat(fold[done : done + len(bounds) - 1], np.diff(bounds))
+        inputs = np.zeros((len(which), INPUTS), np.float32)
+        for f in np.unique(own):
+            inputs[own == f] = word_inputs(entries, evidence[f])[which[own == f]]
+        yield inputs, bounds
+        done += len(bounds) - 1
+
+
 class Model:
     """Learns from texts and labels. Of each document, the inputs for training come from the
-    other folds, as they would for a new one."""
+    other folds, as they would for a new one. The texts are read anew for each step, so that
+    memory holds the inputs of a few documents at a time."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> None:
         self.rate = float((toxic.sum() + 0.5) / (len(toxic) + 1))
         self.weights = None
         if not 0 < toxic.sum() < len(toxic):
             return
-        docs = [(entries[distinct], which_own) for entries, which, bounds in word_features(texts)
-                for a, b in zip(bounds[:-1], bounds[1:], strict=True)
-                for distinct, which_own in [np.unique(which[a:b].astype(np.int32), return_inverse=True)]]
-        fold = np.random.default_rng(seed).permutation(len(docs)) % FOLDS
-        counts = np.zeros((FOLDS, 2, TABLE), np.float32)
-        for (entries, _), f, y in zip(docs, fold, toxic, strict=True):
-            own = np.unique(entries)
-            own = own[own >= 0]
-            counts[f, 1, own] += 1
-            counts[f, 0, own] += y
+        fold = np.random.default_rng(seed).permutation(len(toxic)) % FOLDS
+        counts, d = np.zeros((FOLDS, 2, TABLE), np.float32), 0
+        for entries, which, bounds in word_features(texts):
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                own = np.unique(entries[np.unique(which[a:b])])
+                own = own[own >= 0]
+                counts[fold[d], 1, own] += 1
+                counts[fold[d], 0, own] += toxic[d]
+                d += 1
         total = counts.sum(0)
         self.evidence = _evidence(*total, self.rate)
-        cut, owner = [], []
-        for f in range(FOLDS):
-            evidence = _evidence(*(total - counts[f]), self.rate)
-            for d in np.flatnonzero(fold == f):
-                entries, which = docs[d]
-                if len(which):
-                    starts = windows(len(which))
-                    cut.append(_cut(word_inputs(entries, evidence)[which], starts, np.full(len(starts), len(which))))
-                    owner.append(np.full(len(starts), d))
-        inputs, mask = (np.concatenate(x) for x in zip(*cut, strict=True))
-        del docs, cut
-        owner = np.concatenate(owner)
+        evidence = [_evidence(*(total - own), self.rate) for own in counts]
+        del counts
         # Each document counts alike, whatever its length.
-        rng = np.random.default_rng(seed)
-        first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-        size = np.diff(np.r_[first, len(owner)])
-        some = (first[:, None] + (rng.random((len(first), 8)) * size[:, None]).astype(np.int64)).ravel()
-        self.weights = gru.fit(inputs[some], mask[some], toxic[owner[some]].astype(np.float32), HIDDEN, TRAINING_STEPS, seed)
-        found = np.concatenate([gru.logits(self.weights, inputs[i : i + 4096], mask[i : i + 4096])[0] for i in range(0, len(owner), 4096)])
-        scores = np.array([pooled(found[a : a + n]) for a, n in zip(first, size, strict=True)])
-        self.scale = self._calibrate(scores, toxic[owner[first]])
+        rng, cut, filled = np.random.default_rng(seed), [], []
+        for inputs, bounds in _fold_inputs(texts, fold, evidence):
+            filled.append(bounds[1:] > bounds[:-1])
+            cut += [_cut(inputs, a + rng.choice(windows(b - a), WINDOWS_LEARNT), np.full(WINDOWS_LEARNT, b))
+                    for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b > a]
+        if not cut:
+            return
+        inputs, mask = (np.concatenate(x) for x in zip(*cut, strict=True))
+        del cut
+        filled = np.concatenate(filled)
+        self.weights = gru.fit(inputs, mask, np.repeat(toxic[filled], WINDOWS_LEARNT).astype(np.float32), HIDDEN, TRAINING_STEPS, seed)
+        del inputs, mask
+        found = np.concatenate([self._document_logits(*x) for x in _fold_inputs(texts, fold, evidence)])
+        self.scale = self._calibrate(found[filled], toxic[filled])
 
     @staticmethod
     def _calibrate(scores: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -146,15 +157,18 @@ class Model:
             yield from (self.rate for _ in range(len(texts)))
             return
         for entries, which, bounds in word_features(texts):
-            inputs = word_inputs(entries, self.evidence)[which] if len(which) else np.zeros((1, INPUTS), np.float32)
-            starts = [a + windows(b - a) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            sizes = np.array([len(x) for x in starts])
-            starts, ends = np.concatenate(starts), np.repeat(bounds[1:], sizes)
-            found = np.concatenate([gru.logits(self.weights, *_cut(inputs, starts[i : i + 2048], ends[i : i + 2048]))[0] for i in range(0, len(starts), 2048)])
-            at = np.r_[0, np.cumsum(sizes)]
-            for d in range(len(sizes)):
-                empty = bounds[d] == bounds[d + 1]
-                yield self.rate if empty else float(gru.sigmoid(self.scale @ [pooled(found[at[d] : at[d + 1]]), 1.0]))
+            found = self._document_logits(word_inputs(entries, self.evidence)[which], bounds)
+            for x, empty in zip(found, bounds[1:] == bounds[:-1], strict=True):
+                yield self.rate if empty else float(gru.sigmoid(self.scale @ [x, 1.0]))
+
+    def _document_logits(self, inputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """What all windows of each document say together."""
+        inputs = inputs if len(inputs) else np.zeros((1, INPUTS), np.float32)
+        starts = [a + windows(b - a) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        sizes = np.array([len(x) for x in starts])
+        starts, ends, at = np.concatenate(starts), np.repeat(bounds[1:], sizes), np.r_[0, np.cumsum(sizes)]
+        found = np.concatenate([gru.logits(self.weights, *_cut(inputs, starts[i : i + 2048], ends[i : i + 2048]))[0] for i in range(0, len(starts), 2048)])
+        return np.array([pooled(found[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)])
 
 
 def held_out() -> Column:
