@@ -32,6 +32,8 @@ ROUNDS, ROUND_RULES, LEAST = 6, 2600, 24
 BINS = 1 << 20
 #: Words whose ids are kept, and the most ids of such a word.
 KNOWN, KNOWN_IDS = 1 << 19, 12
+#: New words that are encoded as one line.
+LINE = 64
 
 ASCII_LETTERS = np.isin(np.arange(256), [*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)])
 
@@ -39,6 +41,12 @@ _SHARD = ("part int, shard int, doc_ids array<long>, sizes array<long>, symbols
           "rules binary, first_symbols array<long>, expansions binary")
 
 
+def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges in a row."""
+    ends = np.cumsum(sizes)
+    return np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class Encoder:
     """Encodes whole texts. The ids of words that came before are kept in a table of fixed
     size, where a new word takes the place of an old one."""
@@ -53,11 +61,40 @@ class Encoder:
         self.by_word = both == one + comma + two + stop
         self.any_case = upper == one
         self.special = [x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        #: The ids that only stand at the end of a word, where the tokenizer has such.
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for x, i in vocabulary.items() if suffix and x.endswith(suffix)]] = True
         self.known, self.sizes = np.zeros(KNOWN, np.uint64), np.zeros(KNOWN, np.int64)
         self.ids = np.zeros((KNOWN, KNOWN_IDS), np.uint32)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has. Words of letters are encoded
+        in lines, which costs a third; their last ids tell them apart. A line with more such
+        ids than words is encoded word by word."""
+        alone = np.flatnonzero(~np.fromiter(map(str.isalpha, words), bool, len(words))) if self.last.any() else np.arange(len(words))
+        in_line = np.delete(np.arange(len(words)), alone)
+        lines = [in_line[i : i + LINE] for i in range(0, len(in_line), LINE)]
+        counts, parts, order = np.zeros(len(words), np.int64), [], []
+        for line, ids in zip(lines, self.encode([" ".join([words[i] for i in line]) for line in lines]), strict=True):
+            ids = np.array(ids, np.uint32)
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(line) and ends[-1] == len(ids):
+                counts[line] = np.diff(ends, prepend=0)
+                parts.append(ids), order.append(line)
+            else:
+                alone = np.append(alone, line)
+        found = self.encode([words[i] for i in alone])
+        counts[alone] = np.fromiter(map(len, found), np.int64, len(found))
+        parts.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(counts[alone].sum())))
+        order = np.concatenate([*order, alone])
+        # From the order of encoding to that of the words.
+        begins = np.zeros(len(words), np.int64)
+        begins[order] = np.cumsum(counts[order]) - counts[order]
+        return np.concatenate(parts)[ranges(begins, counts)], counts
 
     def documents(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For some documents at a time, all their ids and how many each has, ends included."""
@@ -81,8 +118,7 @@ class Encoder:
             # The end id is the last entry, and follows the last word of each document.
             which = np.insert(which, np.searchsorted(starts, bounds[1:]), len(sizes) - 1)
             begins, counts = np.cumsum(sizes) - sizes, sizes[which]
-            total = np.cumsum(counts)
-            yield ids[np.arange(total[-1]) + np.repeat(begins[which] - total + counts, counts)], np.diff(total[which == len(sizes) - 1], prepend=0)
+            yield ids[ranges(begins[which], counts)], np.diff(np.cumsum(counts)[which == len(sizes) - 1], prepend=0)
 
     def _look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which distinct word each one is, the ids of all distinct words and of the end, and
@@ -92,13 +128,11 @@ class Encoder:
         new = np.flatnonzero(self.known[place] != hashes)
         sizes, rows = self.sizes[place], self.ids[place]
         text = data.tobytes()
-        found = self.encode([text[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)])
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(counts.sum()))
+        flat, counts = self.encode_words([text[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)])
         width = max(KNOWN_IDS, int(counts.max(initial=0)))
         if width > KNOWN_IDS:
             rows = np.pad(rows, ((0, 0), (0, width - KNOWN_IDS)))
-        rows[np.repeat(new, counts), np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts)] = flat
+        rows[np.repeat(new, counts), ranges(np.zeros_like(counts), counts)] = flat
         sizes[new] = counts
         short = new[counts <= KNOWN_IDS]
         # If two new words have one place, the same one must win in every column.
@@ -116,29 +150,33 @@ def encoder(path: str) -> Encoder:
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Symbols for the ids, the pair that each new symbol stands for, and the first new
     symbol of each round, at last the next free one."""
-    symbols, rules = ids.astype(np.int64), []
+    symbols, rules = ids.astype(np.uint32), []
     firsts = [int(ids.max(initial=END)) + 1]
     for _ in range(ROUNDS):
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        bins = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).view(np.int64)
+        bins = (symbols[:-1] * np.uint32(0x9E3779B1) + (symbols[1:] ^ symbols[1:] >> np.uint32(7)) * np.uint32(0x85EBCA6B)) >> np.uint32(12)
         counts = np.bincount(bins, minlength=BINS)
-        # Pairs that share a bin are rare; one of them stands for it, others wait a round.
-        example = np.zeros(BINS, np.int64)
-        example[bins] = pairs
-        frequent = np.flatnonzero(counts >= max(LEAST, int(np.partition(counts, -ROUND_RULES)[-ROUND_RULES])))
+        frequent = np.flatnonzero(counts >= LEAST)
+        if len(frequent) > ROUND_RULES:
+            frequent = frequent[np.argpartition(counts[frequent], -ROUND_RULES)[-ROUND_RULES:]]
         if not len(frequent):
             break
-        rule = np.full(BINS, -1)
-        rule[frequent] = firsts[-1] + np.arange(len(frequent))
+        rule = np.full(BINS, -1, np.int16)
+        rule[frequent] = np.arange(len(frequent))
         new = rule[bins]
-        chosen = (new >= 0) & (example[bins] == pairs)
+        at = np.flatnonzero(new >= 0)
+        new = new[at]
+        # Pairs that share a bin are rare; one of them stands for it, others wait a round.
+        pairs, example = np.stack([symbols[at], symbols[at + 1]], 1).view(np.uint64)[:, 0], np.zeros(len(frequent), np.uint64)
+        example[new] = pairs
+        same = example[new] == pairs
+        at, new = at[same], new[same]
         # Of overlapping pairs, every second is replaced.
-        at = np.arange(len(chosen))
-        start = np.maximum.accumulate(np.where(chosen, 0, at + 1))
-        chosen &= (at - start) % 2 == 0
-        symbols[:-1][chosen] = new[chosen]
-        symbols = symbols[np.r_[True, ~chosen]]
-        rules.append(np.stack([example[frequent] >> 32, example[frequent] & 0xFFFFFFFF], 1))
+        nth = np.arange(len(at))
+        other = (nth - np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, nth, 0))) % 2 == 0
+        at, new = at[other], new[other]
+        symbols[at] = new + np.uint32(firsts[-1])
+        symbols = np.delete(symbols, at + 1)
+        rules.append(example.view(np.uint32).reshape(-1, 2).astype(np.int64))
         firsts.append(firsts[-1] + len(frequent))
     return symbols, np.concatenate([np.zeros((0, 2), np.int64), *rules]), firsts
 
@@ -166,19 +204,20 @@ class Shard:
 
     def __init__(self, row: dict) -> None:
         self.symbols = np.frombuffer(row["symbols"], f"<u{row['width']}").astype(np.int64)
-        self.rules = np.frombuffer(row["rules"], "<u4").astype(np.int64).reshape(-1, 2)
-        self.firsts = row["first_symbols"]
-        lengths = np.frombuffer(row["expansions"], "<u4").astype(np.int64)
-        new = self.symbols >= self.firsts[0]
-        sizes = np.ones(len(self.symbols), np.int64)
-        sizes[new] = lengths[self.symbols[new] - self.firsts[0]]
-        self.starts = np.r_[0, np.cumsum(sizes)]
+        rules = np.frombuffer(row["rules"], "<u4").astype(np.int64).reshape(-1, 2)
+        first, free = row["first_symbols"][0], row["first_symbols"][-1]
+        #: What each symbol stands for, in a row, and how many ids that is.
+        self.expansions = expand(np.arange(free), rules, row["first_symbols"]).astype("<u4")
+        self.lengths = np.r_[np.ones(first, np.int64), np.frombuffer(row["expansions"], "<u4").astype(np.int64)]
+        self.begins = np.cumsum(self.lengths) - self.lengths
+        self.starts = np.r_[0, np.cumsum(self.lengths[self.symbols])]
 
     def ids(self, start: int, end: int) -> np.ndarray:
         first = int(np.searchsorted(self.starts, start, "right")) - 1
         last = int(np.searchsorted(self.starts, end, "left"))
-        found = expand(self.symbols[first:last], self.rules, self.firsts)
-        return found[start - self.starts[first] : end - self.starts[first]].astype("<u4")
+        symbols = self.symbols[first:last]
+        found = self.expansions[ranges(self.begins[symbols], self.lengths[symbols])]
+        return found[start - self.starts[first] : end - self.starts[first]]
 
 
 def _row(part: int, shard: int, ids: list[np.ndarray], doc_ids: list, sizes: list[np.ndarray]) -> pa.RecordBatch:

@@ -133,6 +133,16 @@ def test_tokens_round_trip(spark, corpus):
     assert [x.doc_id or 0 for x in places] == sorted(i or 0 for i, _, _ in corpus)
 
 
+def test_words_in_lines_are_encoded_as_alone():
+    encoder = token_archive.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    odd = ["İstanbul", "straße", "don't", "x1", "漢字", "ǅ", "ªº", "\u0301a", "e\u0301", "\0", "ﬁn", "ʰ", "<|endoftext|>", "a-b", "ก็", "한국"]
+    words = [w for k in range(40) for w in (*odd, *("word" + "ab"[k % 2] * k for _ in range(9)))]
+    for some in (words, odd[:1], []):
+        ids, counts = encoder.encode_words(some)
+        alone = [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in some]
+        assert counts.tolist() == [len(x) for x in alone] and ids.tolist() == [i for x in alone for i in x]
+
+
 def test_compress_round_trip():
     ids = np.random.default_rng(1).zipf(1.5, 50_000).clip(0, 900).astype(np.uint32)
     symbols, rules, firsts = token_archive.compress(ids)
