@@ -146,7 +146,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _still_apart(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, reach: int) -> DataFrame:
     """Pairs to try, from the buckets whose documents lie in several components."""
-    labelled = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = buckets.join(labels, "node")
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     split = (labelled.join(mixed.select("key"), "key").join(sketches, "node")
@@ -158,6 +158,18 @@ def _still_apart(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, rea
             .mapInArrow(lambda batches: _meeting(batches, reach), "a long, b long").distinct())
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``(node, component)`` of nodes after some more links between them. Only
+    the links from one component to another are followed."""
+    named = lambda end: labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+    across = stored(links.join(named("a"), "a").join(named("b"), "b").where("a_component <> b_component")
+                    .select(F.col("a_component").alias("a"), F.col("b_component").alias("b")).distinct(), "across")
+    if not across.take(1):
+        return labels
+    moved = components(across).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return stored(labels.join(moved, "component", "left").select("node", F.coalesce("into", "component").alias("component")), "components")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The component of every row of ``docs (doc_id, text, ...)``.
 
@@ -186,13 +198,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(docs.select(ROW, "text").join(members, ROW).select("node", "text")
                   .mapInArrow(_sets, "node long, shingles binary"), "shingles")
     stars = _confirmed(buckets.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), sets)
-    labels = components(stars)
-
-    links, sketches = stars, nodes.select("node", "sketch")
+    labels = _merged(sets.select("node", F.col("node").alias("component")), stars)
     for reach in (TRIED_FIRST, 2 * BLOCK):
-        found = _confirmed(_still_apart(buckets, labels, sketches, reach), sets)
-        links = links.unionByName(found)
-        labels = components(links)
+        labels = _merged(labels, _confirmed(_still_apart(buckets, labels, nodes.select("node", "sketch"), reach), sets))
 
     placed = prints.select("doc_id", "n_shingles", ROW, "node").join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node", F.col(ROW)))
