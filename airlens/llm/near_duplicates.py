@@ -23,13 +23,10 @@ from airlens.llm.tables import ROW, numbered, stored, table
 from airlens.llm.words import NOT_SPACE, mix, pieces, runs, text_bytes, words
 
 SHINGLE_WORDS = 5
-#: Similarity, in hundredths, from which documents are linked.
-SIMILARITY = 85
-#: Band hashes in each of the two collections, and minhashes in each band.
+#: Band hashes in each of the two collections, and minhashes in each band. Two documents meet
+#: in a table with a chance of 99.98 % at a similarity of 0.85, and of 99.8 % at 0.8.
 BANDS, BAND_ROWS = 10, 3
 MINHASHES = 2 * BANDS * BAND_ROWS
-#: Similar documents share fewer minhashes than this once in 30,000 times.
-SHARED_MINHASHES = int(MINHASHES * (SIMILARITY / 100 - 4 * (SIMILARITY / 100 * (1 - SIMILARITY / 100) / MINHASHES) ** 0.5))
 #: 32-bit words of the parity bits.
 PARITY = 64
 #: Documents of one bucket that a task compares with each other, or with as many others.
@@ -68,12 +65,18 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.uint32)
 
 
-def may_be_similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def shared_minhashes(similarity: int) -> int:
+    """Documents of this similarity share fewer minhashes about once in 30,000 times."""
+    share = similarity / 100
+    return int(MINHASHES * (share - 4 * (share * (1 - share) / MINHASHES) ** 0.5))
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, similarity: int) -> np.ndarray:
     """Whether the documents of two tables of sketches, row by row, need to be compared in full."""
-    near = (a[:, :MINHASHES] == b[:, :MINHASHES]).sum(1) >= SHARED_MINHASHES
+    near = (a[:, :MINHASHES] == b[:, :MINHASHES]).sum(1) >= shared_minhashes(similarity)
     differ = np.bitwise_count(a[:, MINHASHES:-1] ^ b[:, MINHASHES:-1]).sum(1, dtype=np.int64)
     sizes = a[:, -1].astype(np.int64) + b[:, -1]
-    return near & ((100 + SIMILARITY) * differ <= (100 - SIMILARITY) * sizes)
+    return near & ((100 + similarity) * differ <= (100 - similarity) * sizes)
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,17 +105,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], names=["node", "shingles"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
         for a, b in zip(batch.column("a_shingles"), batch.column("b_shingles"), strict=True):
             a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
             both = len(np.intersect1d(a, b, assume_unique=True))
-            linked.append(100 * both >= SIMILARITY * (len(a) + len(b) - both))
+            linked.append(100 * both >= similarity * (len(a) + len(b) - both))
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _meeting(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+def _meeting(batches: Iterator[pa.RecordBatch], reach: int, similarity: int) -> Iterator[pa.RecordBatch]:
     """The pairs of a bucket's documents (or between two blocks of them) that may be similar
     and lie in different components, at most ``reach`` rows apart. The rows come
     sorted by bucket and node; the last bucket of a batch waits for the next one."""
@@ -133,18 +136,19 @@ def _meeting(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.Recor
             other = at + step
             try_ = (component[at] != component[other]) & ((left[at] == right[at]) | (block[at] != block[other]))
             a, b = at[try_], other[try_]
-            near = may_be_similar(sketches[a], sketches[b])
+            near = may_be_similar(sketches[a], sketches[b], similarity)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(f(node[a[near]], node[b[near]]), pa.int64()) for f in (np.minimum, np.maximum)], names=["a", "b"])
             step += 1
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar, "a long, b long"), "similar")
+    return stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                  .mapInArrow(lambda batches: _similar(batches, similarity), "a long, b long"), "similar")
 
 
-def _still_apart(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, reach: int) -> DataFrame:
+def _still_apart(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, reach: int, similarity: int) -> DataFrame:
     """Pairs to try, from the buckets whose documents lie in several components."""
     labelled = buckets.join(labels, "node")
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
@@ -155,7 +159,7 @@ def _still_apart(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, rea
              .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}))
     return (split.select("key", "left", "right", "block", "node", "component", "sketch")
             .repartition("key", "left", "right").sortWithinPartitions("key", "left", "right", "node")
-            .mapInArrow(lambda batches: _meeting(batches, reach), "a long, b long").distinct())
+            .mapInArrow(lambda batches: _meeting(batches, reach, similarity), "a long, b long").distinct())
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -170,8 +174,9 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     return stored(labels.join(moved, "component", "left").select("node", F.coalesce("into", "component").alias("component")), "components")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """The component of every row of ``docs (doc_id, text, ...)``.
+def near_duplicates(docs: DataFrame, similarity: int) -> DataFrame:
+    """The component of every row of ``docs (doc_id, text, ...)``, where documents are linked
+    from a ``similarity`` in hundredths: the share of their shingles that both have.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id that links
     lead to), ``kept`` (this row stands for its component: the one with the smallest
@@ -197,10 +202,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = buckets.select("node").distinct().join(nodes.select("node", ROW), "node")
     sets = stored(docs.select(ROW, "text").join(members, ROW).select("node", "text")
                   .mapInArrow(_sets, "node long, shingles binary"), "shingles")
-    stars = _confirmed(buckets.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), sets)
+    stars = _confirmed(buckets.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), sets, similarity)
     labels = _merged(sets.select("node", F.col("node").alias("component")), stars)
     for reach in (TRIED_FIRST, 2 * BLOCK):
-        labels = _merged(labels, _confirmed(_still_apart(buckets, labels, nodes.select("node", "sketch"), reach), sets))
+        apart = _still_apart(buckets, labels, nodes.select("node", "sketch"), reach, similarity)
+        labels = _merged(labels, _confirmed(apart, sets, similarity))
 
     placed = prints.select("doc_id", "n_shingles", ROW, "node").join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node", F.col(ROW)))
@@ -213,13 +219,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         (F.col(ROW) == F.col(f"kept.{ROW}")).alias("kept"), ROW)
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, similarity: int) -> DataFrame:
     """``docs`` with one row of each component of :func:`near_duplicates`."""
-    kept = near_duplicates(docs).where("kept").select(ROW)
+    kept = near_duplicates(docs, similarity).where("kept").select(ROW)
     return numbered(docs).join(kept, ROW, "left_semi").drop(ROW)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the component of near copies it belongs to."""
-    found = near_duplicates(table(spark, data_dir, "documents"))
+    """Every document with the component of near copies it belongs to, linked from 0.85."""
+    found = near_duplicates(table(spark, data_dir, "documents"), 85)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))).drop(ROW)

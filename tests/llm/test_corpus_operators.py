@@ -38,7 +38,11 @@ def corpus():
     return rows + [(20 + i, text(rng.randint(1, 200)), rng.choice("abc")) for i in range(30)]
 
 
-def test_near_duplicates(spark, corpus):
+@pytest.mark.parametrize("similarity", [80, 85])
+def test_near_duplicates(spark, corpus, similarity):
+    # 10 of 110 shingles differ on each side: a similarity of 0.83.
+    copied = corpus[11][1].split()[200:314]
+    corpus = [*corpus, (60, " ".join(copied), "a"), (61, " ".join([*copied[:30], "x", *copied[31:80], "x", *copied[81:]]), "a")]
     lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
     words = [WORD.findall(lower(t)) for _, t, _ in corpus]
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in words]
@@ -46,14 +50,15 @@ def test_near_duplicates(spark, corpus):
     for _ in sets:
         for a in range(len(sets)):
             for b in range(len(sets)):
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
                     component[a] = component[b] = min(component[a], component[b])
     ids = [i for i, _, _ in corpus]
     smallest = {c: min((ids[i] for i in range(len(ids)) if component[i] == c and ids[i] is not None), default=None) for c in component}
     expected = sorted((str(i), len(s), str(smallest[c])) for i, s, c in zip(ids, sets, component, strict=True))
-    found = near_duplicates.near_duplicates(frame(spark, corpus)).collect()
+    found = near_duplicates.near_duplicates(frame(spark, corpus), similarity).collect()
     assert sorted((str(x.doc_id), x.n_shingles, str(x.component_id)) for x in found) == expected
-    kept = near_duplicates.without_near_duplicates(frame(spark, corpus))
+    assert (component[-1] == component[-2]) == (similarity == 80)
+    kept = near_duplicates.without_near_duplicates(frame(spark, corpus), similarity)
     assert kept.columns == frame(spark, corpus).columns and kept.count() == len(set(component))
 
 
@@ -242,7 +247,7 @@ def test_toxicity_on_held_out_rows():
 
 def test_empty_tables(spark):
     docs = frame(spark, [])
-    assert near_duplicates.near_duplicates(docs).count() == 0
+    assert near_duplicates.near_duplicates(docs, 85).count() == 0
     assert repeated_passages.without_repeats(docs).count() == 0
     assert contamination.without_contaminated(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert source_mix.mix_sources(docs).count() == 0
