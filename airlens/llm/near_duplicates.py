@@ -115,9 +115,9 @@ def _similar(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _meeting(batches: Iterator[pa.RecordBatch], reach: int, similarity: int) -> Iterator[pa.RecordBatch]:
+def _meeting(batches: Iterator[pa.RecordBatch], reach: int | None, similarity: int) -> Iterator[pa.RecordBatch]:
     """The pairs of a bucket's documents (or between two blocks of them) that may be similar
-    and lie in different components, at most ``reach`` rows apart. The rows come
+    and lie in different components, at most ``reach`` rows apart if it is given. The rows come
     sorted by bucket and node; the last bucket of a batch waits for the next one."""
     rest = None
     for batch in itertools.chain(batches, [None]):
@@ -129,10 +129,12 @@ def _meeting(batches: Iterator[pa.RecordBatch], reach: int, similarity: int) ->
         new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (left[1:] != left[:-1]) | (right[1:] != right[:-1]), True])
         done = len(rows) if batch is None else int(new[-2])
         rest = rows.slice(done).combine_chunks().to_batches()[0] if done < len(rows) else None
+        if not done:
+            continue
         end = np.repeat(new[1:], np.diff(new))[:done]
         sketches = np.frombuffer(b"".join(rows.column("sketch").slice(0, done).to_pylist()), np.uint32).reshape(done, -1)
         at, step = np.arange(done), 1
-        while step <= reach and len(at := at[at + step < end[at]]):
+        while (reach is None or step <= reach) and len(at := at[at + step < end[at]]):
             other = at + step
             try_ = (component[at] != component[other]) & ((left[at] == right[at]) | (block[at] != block[other]))
             a, b = at[try_], other[try_]
@@ -148,7 +150,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
                   .mapInArrow(lambda batches: _similar(batches, similarity), "a long, b long"), "similar")
 
 
-def _still_apart(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, reach: int, similarity: int) -> DataFrame:
+def _still_apart(buckets: DataFrame, labels: DataFrame, sketches: DataFrame, reach: int | None, similarity: int) -> DataFrame:
     """Pairs to try, from the buckets whose documents lie in several components."""
     labelled = buckets.join(labels, "node")
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
@@ -204,7 +206,7 @@ def near_duplicates(docs: DataFrame, similarity: int) -> DataFrame:
                   .mapInArrow(_sets, "node long, shingles binary"), "shingles")
     stars = _confirmed(buckets.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), sets, similarity)
     labels = _merged(sets.select("node", F.col("node").alias("component")), stars)
-    for reach in (TRIED_FIRST, 2 * BLOCK):
+    for reach in (TRIED_FIRST, None):
         apart = _still_apart(buckets, labels, nodes.select("node", "sketch"), reach, similarity)
         labels = _merged(labels, _confirmed(apart, sets, similarity))
 

@@ -71,6 +71,18 @@ def test_differing_parity_bits_never_outnumber_differing_shingles():
             assert np.bitwise_count(a ^ b).sum() <= 2 * changed
 
 
+def test_the_outermost_documents_of_large_blocks_are_compared():
+    n = 2 * near_duplicates.BLOCK + 50
+    sketches = np.random.default_rng(2).integers(0, 1 << 32, (n, near_duplicates.MINHASHES + near_duplicates.PARITY + 1)).astype(np.uint32)
+    sketches[:, -1] = 100
+    sketches[-1] = sketches[0]
+    # All but the last document are in one component already.
+    rows = pa.table({"key": np.zeros(n, int), "left": np.zeros(n, int), "right": np.ones(n, int), "block": np.arange(n) % 2, "node": np.arange(n),
+                     "component": np.arange(n) // (n - 1), "sketch": [x.tobytes() for x in sketches]})
+    found = pa.Table.from_batches(near_duplicates._meeting(iter(rows.to_batches()), None, 85))
+    assert found.to_pylist() == [{"a": 0, "b": n - 1}]
+
+
 @pytest.mark.parametrize("group", [1, repeated_passages.GROUP])
 def test_repeated_passages(spark, corpus, group):
     n, seen = repeated_passages.PASSAGE, {}
