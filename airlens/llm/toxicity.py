@@ -34,9 +34,21 @@ TOXIC = 0.3
 TABLE, PRIOR = 1 << 19, 2.0
 #: Bytes of the strings that a word starts with, and of those within it.
 STARTS, WITHIN = (3, 4, 5, 6, 7, 8, 10), 5
+#: Bytes from which a run of letters is cut into several words, as in scripts without spaces.
+LONGEST = 24
 INPUTS = 3
 
 
+def cut_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of runs of letters: where each starts and ends, and how far its strings reach.
+    Those that start in one piece of a long run may end in the next, so none is lost at a cut."""
+    parts = -(-(ends - starts) // LONGEST)
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    start, run_end = np.repeat(starts, parts) + LONGEST * nth, np.repeat(ends, parts)
+    end = np.minimum(start + LONGEST, run_end)
+    return start, end, np.minimum(end + WITHIN - 1, run_end)
+
+
 def word_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For some documents at a time: for each distinct word the table entries of the word,
     then of its strings (-1 where it is too short), which word each one is, and the bounds of
@@ -44,18 +56,18 @@ def word_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
     data, offsets = text_bytes(texts)
     for first, last in pieces(offsets):
         part, bounds = LOWER[data[offsets[first] : offsets[last]]], offsets[first : last + 1] - offsets[first]
-        starts, ends = word_ranges(part, bounds, LETTERS)
+        starts, ends, reach = cut_runs(*word_ranges(part, bounds, LETTERS))
         prefix = prefix_hashes(part)
-        _, example, which = np.unique(range_hashes(prefix, starts, ends), return_index=True, return_inverse=True)
-        start, end = starts[example], ends[example]
-        columns = [(start, end, np.ones(len(start), bool))]
-        columns += [(start, np.minimum(start + n, end), start + n <= end) for n in STARTS]
-        columns += [(start + k, np.minimum(start + k + WITHIN, end), start + k + WITHIN <= end) for k in range(1, 8)]
-        entries = np.full((len(start), len(columns)), -1, np.int32)
-        for k, (a, b, long_enough) in enumerate(columns):
-            kind = np.uint64(min(k, len(STARTS) + 1))
-            hashes = mix(range_hashes(prefix, np.where(long_enough, a, start), b) + kind)
-            entries[long_enough, k] = (hashes[long_enough] % np.uint64(TABLE)).astype(np.int64)
+        _, example, which = np.unique(range_hashes(prefix, starts, reach) + (reach - ends).astype(np.uint64), return_index=True, return_inverse=True)
+        start, end, reach = starts[example], ends[example], reach[example]
+        # Where each string starts in the word, its bytes (0 for the whole word), and its kind.
+        strings = [(0, 0, 0), *((0, n, k) for k, n in enumerate(STARTS, 1)), *((k, WITHIN, len(STARTS) + 1) for k in range(1, LONGEST))]
+        entries = np.full((len(start), len(strings)), -1, np.int32)
+        for column, (skip, n, kind) in enumerate(strings):
+            rows = np.flatnonzero((start + skip < end) & (start + skip + n <= reach))
+            a = start[rows] + skip
+            hashes = mix(range_hashes(prefix, a, a + n if n else end[rows]) + np.uint64(kind))
+            entries[rows, column] = (hashes % np.uint64(TABLE)).astype(np.int64)
         yield entries, which, np.searchsorted(starts, bounds)
 
 

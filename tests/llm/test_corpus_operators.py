@@ -257,6 +257,22 @@ def test_toxicity_on_held_out_rows():
     assert scores[-1] == scores[-2] == model.rate
 
 
+@pytest.mark.parametrize("letters, space", [("的一是不了人我在有他这中大来上个国到说们", ""), ("abcdefghijklmnop", " ")])
+def test_insults_anywhere_in_long_runs_of_letters(letters, space):
+    """Texts without spaces, and words whose end is the insult. All are made up for this test."""
+    rng = random.Random(6)
+    insult = "坏蛋鬼" if not space else "grumblo"
+    def text(toxic):
+        words = ["".join(rng.choices(letters, k=16)) for _ in range(rng.randint(10, 40))]
+        for k in rng.sample(range(len(words)), len(words) // 5 if toxic else 0):
+            words[k] += insult
+        return space.join(words)
+    labels = np.array([i % 4 == 0 for i in range(900)], int)
+    texts = pa.array([text(y) for y in labels])
+    scores = np.array(list(toxicity.Model(texts[:600], labels[:600]).scores(texts[600:])))
+    assert ((scores >= toxicity.TOXIC) == labels[600:]).mean() > 0.95
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     assert near_duplicates.near_duplicates(docs, 85).count() == 0
