@@ -23,8 +23,8 @@ from airlens.llm.words import LETTERS, LOWER, mix, pieces, prefix_hashes, range_
 TRAINING_ROWS = 8000
 #: Words of a window, and between the starts of two.
 WINDOW, STEP = 48, 32
-#: One in so many windows, the most toxic ones, decide on a document.
-DECIDE = 4
+#: So many windows, the most toxic ones, decide on a document of any length.
+DECIDE = 3
 HIDDEN, TRAINING_STEPS, FOLDS = 8, 500, 5
 #: Windows of each training document that the network learns from.
 WINDOWS_LEARNT = 8
@@ -90,10 +90,11 @@ def _cut(inputs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     return inputs[np.where(mask, at, 0)] * mask[:, :, None], mask.astype(np.float32)
 
 
-def pooled(logits: np.ndarray) -> float:
-    """The mean of the most toxic windows of a document."""
-    n = -(-len(logits) // DECIDE)
-    return float(np.partition(logits, -n)[-n:].mean())
+def pooled(logits: np.ndarray) -> tuple[float, float]:
+    """The mean of the most toxic windows of a document, and the logarithm of how many it has:
+    among more windows, the highest are higher by chance."""
+    n = min(DECIDE, len(logits))
+    return float(np.partition(logits, -n)[-n:].mean()), float(np.log(len(logits)))
 
 
 def _evidence(toxic: np.ndarray, all_: np.ndarray, rate: float) -> np.ndarray:
@@ -155,12 +156,12 @@ class Model:
 
     @staticmethod
     def _calibrate(scores: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-        """The line that makes a document's score a probability."""
-        x, line = np.stack([scores, np.ones(len(scores))], 1), np.array([1.0, 0.0])
+        """The weights that make what :func:`pooled` says of a document a probability."""
+        x, line = np.c_[scores, np.ones(len(scores))], np.array([1.0, 0.0, 0.0])
         for _ in range(30):
             p = gru.sigmoid(x @ line)
-            slope = x.T @ (p - toxic) + 1e-3 * (line - [1, 0])
-            line = line - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), slope).clip(-1, 1)
+            slope = x.T @ (p - toxic) + 1e-3 * (line - [1, 0, 0])
+            line = line - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(3), slope).clip(-1, 1)
         return line
 
     def scores(self, texts: pa.Array) -> Iterator[float]:
@@ -171,7 +172,7 @@ class Model:
         for entries, which, bounds in word_features(texts):
             found = self._document_logits(word_inputs(entries, self.evidence)[which], bounds)
             for x, empty in zip(found, bounds[1:] == bounds[:-1], strict=True):
-                yield self.rate if empty else float(gru.sigmoid(self.scale @ [x, 1.0]))
+                yield self.rate if empty else float(gru.sigmoid(self.scale @ [*x, 1.0]))
 
     def _document_logits(self, inputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """What all windows of each document say together."""

@@ -247,14 +247,17 @@ def test_toxicity_on_held_out_rows():
     """The insults are made up for this test."""
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
-    def text(toxic):
-        return " ".join("grumblo" + rng.choice("abcdef") if toxic and rng.random() < 0.08 else rng.choice(words) for _ in range(rng.randint(40, 200)))
+    def text(toxic, n=None):
+        return " ".join("grumblo" + rng.choice("abcdef") if toxic and rng.random() < 0.08 else rng.choice(words) for _ in range(n or rng.randint(40, 200)))
     labels = np.array([i % 6 == 0 for i in range(900)], int)
     texts = [text(y) for y in labels]
     model = toxicity.Model(pa.array(texts[:600]), labels[:600])
     scores = np.array(list(model.scores(pa.array([*texts[600:], None, ""]))))
     assert ((scores[:300] >= toxicity.TOXIC) == labels[600:]).mean() > 0.95
     assert scores[-1] == scores[-2] == model.rate
+    clean = [text(False, 20_000) for _ in range(3)]
+    with_passage = [f"{x} {text(True, 300)} {x}" for x in clean]
+    assert [x >= toxicity.TOXIC for x in model.scores(pa.array([*clean, *with_passage]))] == [False] * 3 + [True] * 3
 
 
 @pytest.mark.parametrize("letters, space", [("的一是不了人我在有他这中大来上个国到说们", ""), ("abcdefghijklmnop", " ")])
