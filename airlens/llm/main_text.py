@@ -32,6 +32,8 @@ INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i im
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
 
+#: Share of a page's words outside boilerplate under which its text is looked for within.
+HARDLY_ANY = 0.1
 #: Score of a word; of a tag before any page was counted, and the least a tag can get.
 WORD, UNKNOWN, LOWEST = 1.0, -1.0, -20.0
 
@@ -44,25 +46,85 @@ _SPACE = re.compile(r"\s+")
 class Piece:
     """A tag or a text of a page. A text has no tag name."""
 
-    __slots__ = ("tag", "text", "framed", "article")
+    __slots__ = ("tag", "text", "n_words", "parent")
 
     def __init__(self, tag: str, text: str, parent: Element) -> None:
-        self.tag, self.text, self.framed, self.article = tag, text, parent.framed, parent.article
+        self.tag, self.text, self.n_words, self.parent = tag, text, len(text.split()), parent
+
+    @property
+    def framed(self) -> bool:
+        return self.parent.framed
+
+    @property
+    def article(self) -> bool:
+        return self.parent.article
 
 
 class Element:
-    __slots__ = ("name", "framed", "article")
+    """``frame`` is the innermost element around it, or itself, that is named as boilerplate.
+    ``marked``: an article within such an element begins here or further out."""
+
+    __slots__ = ("name", "parent", "listed", "framed", "article", "frame", "marked")
 
     def __init__(self, name: str, attributes: str, parent: Element | None) -> None:
-        self.name = name
+        self.name, self.parent = name, parent
         self.article = name in ARTICLE or parent is not None and parent.article
         named = {w.lower() for m in _NAMES.finditer(attributes) for w in _PARTS.findall(m[1] or m[2] or m[3] or "")}
         # An article's own header holds its title.
         frame = name in FRAME and not (name == "header" and self.article)
-        self.framed = parent is not None and parent.framed or name not in ARTICLE and name != "body" and (frame or bool(named & FRAME_WORDS))
-
-
-def read_pieces(page: str) -> Iterator[Piece]:
+        self.listed = name not in ARTICLE and name != "body" and (frame or bool(named & FRAME_WORDS))
+        self.framed = parent is not None and parent.framed or self.listed
+        self.frame = self if self.listed else parent and parent.frame
+        # Comments and teasers are often articles too, but named as what they are.
+        self.marked = self.framed and not self.listed and (parent.marked or name in ARTICLE and not named & FRAME_WORDS)
+
+
+def release_wrappers(pieces: list[Piece]) -> None:
+    """Elements that are named as boilerplate but wrap the page's text count as any other: those
+    around an article that is longer than all text outside boilerplate, and those that hold
+    most words of a page that has hardly any outside boilerplate."""
+    own, marked = Counter(), Counter()
+    for piece in pieces:
+        if piece.n_words:
+            own[piece.parent.frame] += piece.n_words
+            if piece.parent.marked:
+                marked[piece.parent.frame] += piece.n_words
+    outside, total = own[None], own.total()
+    wrappers = []
+    if marked and max(marked.values()) > outside:
+        wrappers.append(max(marked, key=marked.get))
+    elif outside < HARDLY_ANY * total:
+        # Each frame's words with those of the frames in it: inner ones begin later.
+        frames = list(dict.fromkeys(x.parent.frame for x in pieces if x.parent.frame))
+        held = Counter({x: own[x] for x in frames})
+        for x in reversed(frames):
+            if x.parent and x.parent.frame:
+                held[x.parent.frame] += held[x]
+        for x in frames:
+            if outside >= HARDLY_ANY * total or 2 * held[x] > total and x.name in FRAME and x.name != "form":
+                break
+            if 2 * held[x] > total:
+                wrappers.append(x)
+                outside += own[x]
+    if not wrappers:
+        return
+    for x in wrappers:
+        while x:
+            x.listed, x = False, x.parent
+    for piece in pieces:
+        # An element's own tag comes before all that is in it.
+        x = piece.parent
+        x.framed = x.listed or x.parent is not None and x.parent.framed
+
+
+def read_pieces(page: str) -> list[Piece]:
+    """Tags and texts in page order, with the boilerplate around them known."""
+    pieces = list(_pieces(page))
+    release_wrappers(pieces)
+    return pieces
+
+
+def _pieces(page: str) -> Iterator[Piece]:
     """Tags and texts in page order. An element ends with its parent at the latest."""
     open_, at, n = [Element("", "", None)], 0, len(page)
     while at < n:
@@ -115,7 +177,7 @@ def tag_weights(pages: DataFrame) -> dict[str, float]:
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The blocks of the best stretch, one a line; of equal stretches, the first."""
-    pieces = list(read_pieces(page))
+    pieces = read_pieces(page)
     best = total = 0.0
     start, region = 0, (0, 0)
     for at, piece in enumerate(pieces):
@@ -123,7 +185,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             # Within a marked article, tags tell nothing.
             total += 0.0 if piece.article else weights.get(piece.tag, 0.0 if piece.tag in INLINE else UNKNOWN)
         elif not (piece.framed and piece.article):
-            total += len(piece.text.split()) * (-WORD if piece.framed else WORD)
+            total += piece.n_words * (-WORD if piece.framed else WORD)
         if total < 0:
             total, start = 0.0, at + 1
         elif total > best:

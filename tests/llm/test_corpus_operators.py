@@ -219,6 +219,23 @@ def test_main_text(spark):
     assert found == {1: "A & B\nFirst bold words of it.\nSecond part, with more words.", 2: "", 3: "just plain words", 4: "<p"}
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<div class='site has-sidebar'>", "</div>"), ("<html class='cookies'><body>", "</body></html>"), ("<form action='/'>", "</form>"),
+    ("<html class='cookies'><body><form><div class='with-sidebar'>", "</div></form></body></html>")])
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_main_text_in_wrappers_named_as_boilerplate(before, after, element):
+    text = "A page tells many things in its own words. " * 5
+    page = (f"{before}<nav><a href='/'>Home page</a></nav><{element}><p>{text}</p></{element}><div id=comments><p>I like this</p>"
+            f"<article class=comment>Me too</article></div><footer>Imprint</footer>{after}")
+    assert main_text.main_text(page, {}) == text.strip()
+
+
+def test_boilerplate_alone_is_no_main_text():
+    teasers = "<aside class=related><article class=card>Read this as well</article></aside>"
+    assert main_text.main_text("<nav><a href='/'>Home page of us</a></nav><footer>Imprint</footer>", {}) == ""
+    assert main_text.main_text(f"<div><p>One page of many words in a row.</p></div>{teasers}", {}) == "One page of many words in a row."
+
+
 def test_warc_round_trip(spark):
     pages = [(1, "http://a/ü", "x" * 700_000), (2, None, None), (3, "u\n", ""), (4, "u", "é"), (5, "u", "é"), (None, "u", "é"), (5, "u", "é")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
