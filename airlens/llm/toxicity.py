@@ -211,8 +211,12 @@ def with_scores(docs: DataFrame, model: Model, into: str = "score") -> DataFrame
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that score ``TOXIC`` or more."""
-    return with_scores(docs, fit(docs, labels), "__score").where(F.col("__score") < TOXIC).drop("__score")
+    """``docs`` without those that score ``TOXIC`` or more. All stay if the labels teach nothing:
+    if none fits a document, or all say the same."""
+    model = fit(docs, labels)
+    if model.weights is None:
+        return docs
+    return with_scores(docs, model, "__score").where(F.col("__score") < TOXIC).drop("__score")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

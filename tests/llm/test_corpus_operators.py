@@ -293,6 +293,12 @@ def test_insults_anywhere_in_long_runs_of_letters(letters, space):
     assert ((scores >= toxicity.TOXIC) == labels[600:]).mean() > 0.95
 
 
+def test_no_document_is_toxic_without_usable_labels(spark, corpus):
+    docs = frame(spark, corpus)
+    for labels in ([], [(999, 1), (998, 0)]):
+        assert toxicity.without_toxic(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).count() == len(corpus)
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     assert near_duplicates.near_duplicates(docs, 85).count() == 0
