@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm.components import components
-from airlens.llm.tables import ROW, numbered, stored, table
+from airlens.llm.tables import ROW, numbered, table
 from airlens.llm.words import NOT_SPACE, mix, pieces, runs, text_bytes, words
+from airlens.operators.graph import components
+from airlens.session import stored
 
 SHINGLE_WORDS = 5
 #: Band hashes in each of the two collections, and minhashes in each band. Two documents meet
@@ -35,7 +36,7 @@ BLOCK = 1000
 TRIED_FIRST = 16
 
 _FACTORS = mix(np.arange(1, MINHASHES + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | np.uint32(1)
-_FINGERPRINT = f"{ROW} long, n_shingles long, node long, sketch binary, bands array<long>"
+_FINGERPRINT = f"{ROW} long, doc_id long, n_shingles long, node long, sketch binary, bands array<long>"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -94,9 +95,9 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             sketches.append(np.r_[low, parity_bits(shingles), np.uint32(len(shingles))].tobytes())
         bands = pa.array([None if x is None else x.astype(np.int64) for x in bands], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(ROW), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+            [batch.column(ROW), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
              pa.array(sketches, pa.binary()), bands],
-            names=[ROW, "n_shingles", "node", "sketch", "bands"])
+            names=[ROW, "doc_id", "n_shingles", "node", "sketch", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,10 +190,8 @@ def near_duplicates(docs: DataFrame, similarity: int) -> DataFrame:
     Texts with equal sets are one node, whatever their number. Of each bucket, the first
     node is tried with all others, then each with some, and at last all pairs whose components
     still differ. So a large group of near copies costs a few comparisons for each copy."""
-    docs = numbered(docs.select("doc_id", "text"))
-    prints = stored(
-        docs.select(ROW, "text").mapInArrow(_fingerprints, _FINGERPRINT)
-        .join(docs.select(ROW, "doc_id"), ROW), "fingerprints")
+    docs = numbered(docs if ROW in docs.columns else docs.select("doc_id", "text")).select(ROW, F.col("doc_id").cast("long"), "text")
+    prints = stored(docs.mapInArrow(_fingerprints, _FINGERPRINT), "fingerprints")
     nodes = prints.where("node is not null").groupBy("node").agg(
         F.min(ROW).alias(ROW), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
     tables = [F.xxhash64(F.lit(i * BANDS + j), F.col("bands")[i], F.col("bands")[BANDS + j])
@@ -223,11 +222,11 @@ def near_duplicates(docs: DataFrame, similarity: int) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, similarity: int) -> DataFrame:
     """``docs`` with one row of each component of :func:`near_duplicates`."""
-    kept = near_duplicates(docs, similarity).where("kept").select(ROW)
-    return numbered(docs).join(kept, ROW, "left_semi").drop(ROW)
+    docs = numbered(docs)
+    return docs.join(near_duplicates(docs, similarity).where("kept").select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the component of near copies it belongs to, linked from 0.85."""
-    found = near_duplicates(table(spark, data_dir, "documents"), 85)
+    found = near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"), 85)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))).drop(ROW)

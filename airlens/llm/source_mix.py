@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlens.llm.tables import ROW, numbered, stored, table, union
+from airlens.llm.tables import ROW, numbered, table, union, with_row_numbers
+from airlens.session import stored
 
 #: Weights that the sources take in turn, in the order of their names.
 WEIGHTS = (1, 2, 3)
@@ -116,7 +117,8 @@ def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     the last. The same rows and seed give the same mix, in whatever order they come:
     repeated rows are told apart by a count, and it doesn't matter which is which."""
     repeated = Window.partitionBy("doc_id", "source", "size").orderBy(ROW)
-    sizes = numbered(docs.select("doc_id", "source", "text")).select(
+    docs = docs if ROW in docs.columns else with_row_numbers(docs)
+    sizes = docs.select(
         ROW, "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     sizes = stored(stored(sizes, "sizes").withColumn("copy", F.row_number().over(repeated)), "sizes")
     targets = source_targets(sizes)
@@ -131,8 +133,9 @@ def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it."""
-    copies = mixed(docs, seed).where("copies > 0").select(ROW, "copies")
-    repeated = numbered(docs).join(copies, ROW).withColumn(ROW, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    rows = numbered(docs)
+    copies = mixed(rows, seed).where("copies > 0").select(ROW, "copies")
+    repeated = rows.join(copies, ROW).withColumn(ROW, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return repeated.select(*docs.columns)
 
 

@@ -7,7 +7,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.session import fresh_dir
+from airlens.session import stored
 
 #: The column that numbers the rows of a table; texts are joined on it.
 ROW = "__row"
@@ -17,18 +17,16 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """The rows with a number each. Null or repeated ids then do no harm. ``df`` must give
-    its rows in the same order whenever it is read, as a stored table does."""
+def with_row_numbers(df: DataFrame) -> DataFrame:
+    """The rows with a number each, good for one pass. Spark deals files anew at every read,
+    by the cores it then has, so a second pass can number the rows otherwise."""
     return df.withColumn(ROW, F.monotonically_increasing_id())
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the cluster's shared folder and read back. A lost executor then
-    costs no more than the tasks it was running."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def numbered(df: DataFrame) -> DataFrame:
+    """The rows with a number each, stored with it, so that every later read gives the same
+    numbers. Null or repeated ids then do no harm. Rows that have numbers keep them."""
+    return df if ROW in df.columns else stored(with_row_numbers(df), "numbered")
 
 
 def union(parts: list[DataFrame]) -> DataFrame:

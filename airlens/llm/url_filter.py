@@ -1,21 +1,23 @@
 """Filters pages by a list of hosts and paths.
 
 A page's URL may be listed under many keys: its host or any parent domain, with any start of
-its path. A blocked Bloom filter of the listed keys, which takes the same memory for every
-list, passes the few that may be listed; an exact join then decides."""
+its path. A blocked Bloom filter of the listed keys passes the few that may be listed; an
+exact join of these then decides."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm.tables import ROW, numbered, table
+from airlens.llm.tables import ROW, table, with_row_numbers
+from airlens.session import stored
 
 #: Rules of the standard list: verdict, host, path.
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
-#: Blocks of 64 bits in the filter; a key sets ``BITS`` bits of one block. With about ten bits
-#: for each key, one in a hundred unlisted keys passes.
-BLOCKS, BITS = 1 << 14, 4
+#: A key sets ``BITS`` bits of one block of 64. The filter has a block for every ``BLOCK_KEYS``
+#: listed keys, so one in a hundred unlisted keys passes; beyond ``MOST_BLOCKS``, or 4 MB, more do.
+BITS, BLOCK_KEYS, MOST_BLOCKS = 4, 6, 1 << 19
+_KEYS = "__keys"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -29,8 +31,8 @@ def url_path(url: str | Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _block(key: Column) -> Column:
-    return F.pmod(key, F.lit(BLOCKS)).cast("int")
+def _block(key: Column, blocks: int) -> Column:
+    return F.pmod(key, F.lit(blocks)).cast("int")
 
 
 def _bits(key: Column) -> Column:
@@ -43,10 +45,10 @@ def _bits(key: Column) -> Column:
 
 
 def bloom_filter(rules: DataFrame) -> bytes:
-    """The filter of all rules: ``BLOCKS`` blocks of eight bytes, one after another."""
-    key = F.xxhash64("host", "path")
-    blocks = bytearray(8 * BLOCKS)
-    for block, bits in rules.select(_block(key).alias("block"), _bits(key).alias("bits")).groupBy("block").agg(F.bit_or("bits")).collect():
+    """The filter of all rules: blocks of eight bytes, one after another."""
+    key, n = F.xxhash64("host", "path"), min(MOST_BLOCKS, 1 + rules.count() // BLOCK_KEYS)
+    blocks = bytearray(8 * n)
+    for block, bits in rules.select(_block(key, n).alias("block"), _bits(key).alias("bits")).groupBy("block").agg(F.bit_or("bits")).collect():
         blocks[8 * block : 8 * block + 8] = bits.to_bytes(8, "big", signed=True)
     return bytes(blocks)
 
@@ -62,7 +64,7 @@ def judged(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFr
     filled = bloom_filter(rules)
     # No URL is long enough for this to grow with the list.
     lengths = rules.agg(F.sort_array(F.collect_set(F.length("path")))).first()[0]
-    pages = numbered(pages.drop("host", "path", "rule", "verdict")).withColumns({"host": url_host("url"), "path": url_path("url")})
+    pages = with_row_numbers(pages.drop("host", "path", "rule", "verdict")).withColumns({"host": url_host("url"), "path": url_path("url")})
     labels = F.split("host", r"\.")
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.transform(F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path")),
@@ -71,14 +73,17 @@ def judged(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFr
 
     def listed(x: Column) -> Column:
         key = F.xxhash64(x["host"], x["path"])
-        block = F.conv(F.hex(F.substring(F.lit(filled), 8 * _block(key) + 1, F.lit(8))), 16, -10).cast("long")
+        block = F.conv(F.hex(F.substring(F.lit(filled), 8 * _block(key, len(filled) // 8) + 1, F.lit(8))), 16, -10).cast("long")
         return block.bitwiseAND(_bits(key)) == _bits(key)
 
-    found = pages.select(ROW, F.explode(F.filter(keys, listed)).alias("key")).select(ROW, "key.*").join(rules, ["host", "path"])
+    pages = stored(pages.withColumn(_KEYS, F.filter(keys, listed)), "pages")
+    possible = pages.where(F.size(_KEYS) > 0)
+    found = possible.select(ROW, F.explode(_KEYS).alias("key")).select(ROW, "key.*").join(rules, ["host", "path"])
     size = (F.length("host") + F.length("path")).alias("size")
     best = found.groupBy(ROW).agg(F.max(F.struct(size, F.length("host").alias("host_size"), F.concat("host", "path").alias("rule"), "verdict")).alias("best"))
-    return pages.join(best, ROW, "left").withColumns(
-        {"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))}).drop(ROW, "best")
+    ruled = possible.join(best, ROW, "left").withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))})
+    others = pages.where(F.size(_KEYS) == 0).withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+    return ruled.drop(ROW, _KEYS, "best").unionByName(others.drop(ROW, _KEYS))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
