@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.avro import encode_record, frame
+from airlens.session import stored
 from airlens.sources import registry
 
 # Header names of the nine daily-summary fields, and the field each one fills.
@@ -24,6 +25,8 @@ HEADER_NAMES = {
     "count": "count", "min": "min", "max": "max", "median": "median", "variance": "variance",
 }
 FIELDS = list(HEADER_NAMES.values())
+#: What a record reports on; several records of one are corrections of each other.
+DAY = FIELDS[:4]
 
 # A comma and the cell after it: quoted as a whole, or whatever comes before the next comma.
 _CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
@@ -64,15 +67,46 @@ def parse(lines: DataFrame) -> DataFrame:
                          *[v.alias(f) for f, v in values.items()])
 
 
+def accepted(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that are nine-field daily summaries, keyed by file and line."""
+    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *FIELDS)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that are not accepted, with the raw line and the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
 def normalize(lines: DataFrame) -> DataFrame:
     """Accepted lines as nine-field daily summaries, keyed by file and line."""
-    return parse(lines).where(F.col("reason").isNull()).select("file_name", "line_no", *FIELDS)
+    return accepted(parse(lines))
 
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Non-empty data lines that are not accepted, with the raw line and the reason."""
-    return (parse(lines).where(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "line", "reason"))
+    return rejected(parse(lines))
+
+
+def parsed_once(lines: DataFrame) -> DataFrame:
+    """``parse`` stored for several readers; accepted lines leave out their raw text."""
+    return stored(parse(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), "csv-lines")
+
+
+def delta(summaries: DataFrame, archive: DataFrame) -> DataFrame:
+    """What accepted ``summaries`` add to the archive: one row per record that it doesn't hold.
+
+    ``action`` is ``correction`` if the archive has other records of the same day, country, city
+    and specie, else ``new``. ``lines`` counts the lines that hold the record; ``file_name`` and
+    ``line_no`` name the first. Records compare by their exact text.
+
+    Only the archive rows of days that the files report are looked at further. As long as these
+    days are few, they are sent to the archive, and the archive isn't shuffled."""
+    records = stored(summaries.groupBy(*FIELDS).agg(
+        F.count("*").alias("lines"), F.min(F.struct("file_name", "line_no")).alias("first")), "records")
+    held = stored(archive.select(*FIELDS).join(records.select(*DAY).distinct(), DAY, "left_semi").distinct(), "held")
+    known = held.select(*DAY).distinct().withColumn("known", F.lit(True))
+    return (records.join(held, FIELDS, "left_anti").join(known, DAY, "left")
+            .select(*FIELDS, F.when(F.col("known"), "correction").otherwise("new").alias("action"), "first.file_name", "first.line_no", "lines"))
 
 
 def to_messages(summaries: DataFrame, schemas: DataFrame, topic: str = "airq.history",

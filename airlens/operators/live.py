@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.numbers import numeric_value
+from airlens.operators.model import least_squares, moments
 from airlens.operators.summaries import iso_day, pm25_values
+from airlens.session import stored
+
+#: What a live reading measures: PM2.5, humidity, temperature and wind.
+WEATHER = ["pm25", "h", "t", "w"]
 
 
 def utc_day(ts: Column) -> Column:
@@ -50,6 +55,29 @@ def reconcile(live_daily: DataFrame, archive: DataFrame) -> DataFrame:
                     (F.col("live_median") - F.col("history_median")).alias("diff")))
 
 
+def forecast_next_hour(readings: DataFrame) -> DataFrame:
+    """Each city's PM2.5 forecast for the hour after its latest reading.
+
+    One least-squares model of all cities tells the PM2.5 one hour later from the PM2.5, the
+    humidity, the temperature and the wind now. Of several readings of a city and time, the one
+    sent last counts. Without a unique best fit there are no rows. A city's readings are put in
+    order by their minute and second, so those an hour apart are neighbours."""
+    values = {c: numeric_value(c) for c in WEATHER}
+    usable = readings.where(F.col("reading_time").isNotNull()).select(
+        "city", "reading_time", F.struct("message_time", -F.col("partition"), "offset").alias("sent"), *[v.alias(c) for c, v in values.items()])
+    kept = (usable.dropna(subset=WEATHER).groupBy("city", "reading_time").agg(F.max_by(F.struct(*WEATHER), "sent").alias("v"))
+            .select("city", "reading_time", "v.*"))
+    seconds = F.unix_seconds("reading_time")
+    same_phase = Window.partitionBy("city", F.pmod(seconds, F.lit(3600))).orderBy("reading_time")
+    kept = stored(kept.withColumn("later", F.when(F.lead(seconds).over(same_phase) == seconds + 3600, F.lead("pm25").over(same_phase))), "readings")
+    weights = least_squares(kept.where(F.col("later").isNotNull()).agg(*moments([*WEATHER, "later"])).first().asDict(), len(WEATHER))
+    latest = kept.groupBy("city").agg(F.max_by(F.struct("reading_time", *WEATHER), "reading_time").alias("v")).select("city", "v.*")
+    *slopes, intercept = weights or [0.0] * (len(WEATHER) + 1)
+    forecast = sum((F.col(c) * w for c, w in zip(WEATHER, slopes, strict=True)), F.lit(intercept))
+    return latest.where(F.lit(weights is not None)).select(
+        "city", "reading_time", "pm25", (F.col("reading_time") + F.expr("INTERVAL 1 HOUR")).alias("forecast_time"), forecast.alias("forecast_pm25"))
+
+
 def hourly_windows(readings: DataFrame) -> DataFrame:
     """PM2.5 readings per city and UTC hour: count, mean and max."""
     return (with_pm25(readings)
@@ -59,8 +87,11 @@ def hourly_windows(readings: DataFrame) -> DataFrame:
             .select("city", F.col("w.start").alias("window_start"), "readings", "mean_pm25", "max_pm25"))
 
 
-def in_band(readings: DataFrame, low: float = 60.0, high: float = 120.0) -> DataFrame:
-    """Readings whose numeric PM2.5 lies strictly between low and high."""
-    p = numeric_value("pm25")
-    return (readings.where((p > low) & (p < high))
-            .select("topic", "partition", "offset", "city", "reading_time", p.alias("pm25_value")))
+def pm25_readings(readings: DataFrame) -> DataFrame:
+    """The position, city, time and numeric PM2.5 of each reading."""
+    return readings.select("topic", "partition", "offset", "city", "reading_time", numeric_value("pm25").alias("pm25_value"))
+
+
+def is_in_band(low: float = 60.0, high: float = 120.0) -> Column:
+    """Whether a reading's numeric PM2.5 lies strictly between low and high."""
+    return (F.col("pm25_value") > low) & (F.col("pm25_value") < high)

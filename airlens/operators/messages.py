@@ -11,6 +11,7 @@ byte walk of decoding is an Arrow UDF that reads whole batches at once.
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,6 +139,31 @@ def rejects(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason")
 
 
+def recovered(messages: DataFrame, schemas: DataFrame, topic: str = HISTORY_TOPIC) -> DataFrame:
+    """Records of a topic whose only fault is a schema id that its subject doesn't know.
+
+    Each body is tried as one record of every version, latest first; ``version`` is the first
+    that fits. Bodies that fit none stay rejected."""
+    unknown = rejects(messages.where(F.col("topic") == topic), schemas).where(F.col("reason") == "unknown_schema")
+    versions = registry.versions(schemas, registry.subject_of(topic))
+    names = ["version", *HISTORY_FIELDS]
+    kind = T.StructType([T.StructField("version", T.IntegerType()), *(T.StructField(f, T.StringType()) for f in HISTORY_FIELDS)])
+
+    @F.arrow_udf(kind)
+    def _fit(value: pa.Array) -> pa.Array:
+        topics = pa.array([topic] * len(value), pa.string())
+        ids = decode_frames(value, topics, {}, [])[0].unique().to_pylist()
+        found = [pa.nulls(len(value), pa.int32()), *(pa.nulls(len(value), pa.string()) for _ in HISTORY_FIELDS)]
+        for version, layout in versions:
+            _, reason, *texts = decode_frames(value, topics, {topic: dict.fromkeys(ids, layout)}, HISTORY_FIELDS)
+            fits = pc.and_(reason.is_null(), found[0].is_null())
+            found = [pc.if_else(fits, new, old) for new, old in zip([pa.scalar(version, pa.int32()), *texts], found, strict=True)]
+        return pa.StructArray.from_arrays(found, names)
+
+    fitted = unknown.withColumn("_r", _fit.asNondeterministic()("value"))
+    return fitted.where(F.col("_r.version").isNotNull()).select(*POSITION, *[f"_r.{n}" for n in names])
+
+
 def position_audit(messages: DataFrame) -> DataFrame:
     """Per topic partition: offset range, distinct positions, deliveries, redeliveries, gaps."""
     per_offset = messages.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("n"))

@@ -42,6 +42,13 @@ def pm25_values(archive: DataFrame, specie: str = "pm25") -> DataFrame:
             .where(F.col("m").isNotNull()))
 
 
+def is_in_band(low: float = UNHEALTHY_LOW, high: float = UNHEALTHY_HIGH, specie: str = "pm25",
+               truncate: bool = False) -> Column:
+    """Whether a summary is of ``specie`` with a median in the band; see ``in_band``."""
+    m = truncated_int("median") if truncate else numeric_value("median")
+    return (F.col("specie") == specie) & (m > low) & (m < high)
+
+
 def in_band(archive: DataFrame, low: float = UNHEALTHY_LOW, high: float = UNHEALTHY_HIGH,
             specie: str = "pm25", truncate: bool = False) -> DataFrame:
     """Rows of ``specie`` whose median lies strictly between ``low`` and ``high``.
@@ -50,8 +57,7 @@ def in_band(archive: DataFrame, low: float = UNHEALTHY_LOW, high: float = UNHEAL
     way a legacy string-to-int coercion does: only plain decimals count, by their
     integer part, so 60.5 falls out and 119.9 stays in.
     """
-    m = truncated_int("median") if truncate else numeric_value("median")
-    return archive.where((F.col("specie") == specie) & (m > low) & (m < high))
+    return archive.where(is_in_band(low, high, specie, truncate))
 
 
 def severity_bands(archive: DataFrame, low: float = UNHEALTHY_LOW,
@@ -88,17 +94,21 @@ def value_audit(archive: DataFrame) -> DataFrame:
     )
 
 
-def consistency_violations(archive: DataFrame) -> DataFrame:
-    """One row per archive row and violated rule: ``order``, ``count`` or ``variance``."""
+def violated_rules() -> Column:
+    """The consistency rules an archive row breaks, among nulls: ``order``, ``count``, ``variance``."""
     mn, md, mx = numeric_value("min"), numeric_value("median"), numeric_value("max")
     cnt, var = numeric_value("count"), numeric_value("variance")
-    rules = F.array(
+    return F.array(
         F.when(mn.isNotNull() & md.isNotNull() & mx.isNotNull() & ~((mn <= md) & (md <= mx)), "order"),
         F.when(cnt.isNotNull() & ((cnt != F.floor(cnt)) | (cnt < 1)), "count"),
         F.when(var < 0, "variance"),
     )
+
+
+def consistency_violations(archive: DataFrame) -> DataFrame:
+    """One row per archive row and violated rule: ``order``, ``count`` or ``variance``."""
     return (archive.select(*POSITION, "min", "median", "max", "count", "variance",
-                           F.explode(F.array_compact(rules)).alias("rule"))
+                           F.explode(F.array_compact(violated_rules())).alias("rule"))
             .select(*POSITION, "rule", "min", "median", "max", "count", "variance"))
 
 

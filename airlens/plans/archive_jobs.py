@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.operators import alerts, messages, summaries
+from airlens.operators import alerts, curation, messages, smog, summaries, trends
 from airlens.operators.reports import city_history
+from airlens.session import fresh_dir
+from airlens.sinks.tables import write_table
 from airlens.sources.tables import ARCHIVE, CITIES, SCHEMAS, read_table
 
 ALERT_COLUMNS = summaries.POSITION + summaries.SUMMARY_FIELDS
@@ -149,6 +151,30 @@ def city_pm25_history(spark: SparkSession, data_dir: str, city: str = DEFAULT_CI
     return city_history(_archive(spark, data_dir), city)
 
 
+def smog_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unhealthy PM2.5 days of neighbouring cities joined into events."""
+    return smog.smog_events(_archive(spark, data_dir), read_table(spark, data_dir, CITIES))
+
+
+def pm25_year_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly PM2.5 per city beside the same calendar days a year earlier."""
+    return trends.year_on_year(_archive(spark, data_dir))
+
+
+def archive_curate(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                   quarantine_dir: str | None = None) -> DataFrame:
+    """The analysis-ready daily table: one typed row per day, country, city and specie.
+
+    Written to ``table_dir``; unusable archive rows go to ``quarantine_dir`` with their reason.
+    """
+    archive = _archive(spark, data_dir)
+    write_table(curation.quarantined(archive), quarantine_dir or fresh_dir(spark, "archive-quarantine"))
+    table = curation.curated(archive)
+    path = table_dir or fresh_dir(spark, "archive-curated")
+    write_table(table, path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the landed tables (registered as views under their names)
 # that state what the jobs above return; tests compare each job with its statement.
@@ -366,3 +392,32 @@ SELECT country, city, specie, CAST(prev + 1 AS DATE) AS gap_start, CAST(day - 1
        CAST(date_diff('day', prev, day) - 1 AS INTEGER) AS missing_days
 FROM p WHERE date_diff('day', prev, day) > 1
 """
+
+_DAY = """CASE WHEN regexp_full_match("date", '\\d{4}-\\d{2}-\\d{2}') THEN TRY_CAST("date" AS DATE) END"""
+
+PM25_YEAR_ON_YEAR_SQL = f"""
+WITH d AS (
+  SELECT country, city, {_DAY} AS day, avg({_M}) AS y FROM aq_archive
+  WHERE specie = 'pm25' AND {_M} IS NOT NULL AND {_DAY} IS NOT NULL GROUP BY ALL)
+SELECT a.country, a.city, strftime(a.day, '%Y-%m') AS month, count(*) AS days, avg(a.y) AS mean_pm25,
+       avg(b.y) AS previous_pm25
+FROM d a JOIN d b ON a.country = b.country AND a.city = b.city AND year(a.day) = year(b.day) + 1
+     AND month(a.day) = month(b.day) AND dayofmonth(a.day) = dayofmonth(b.day)
+WHERE NOT (month(a.day) = 2 AND dayofmonth(a.day) = 29)
+GROUP BY ALL
+"""
+
+ARCHIVE_CURATE_SQL = f"""
+WITH n AS (
+  SELECT {_DAY} AS day, country, regexp_replace(nfc_normalize(city), '^\\s+|\\s+$', '', 'g') AS name,
+         lower(regexp_replace(specie, '^\\s+|\\s+$', '', 'g')) AS kind, {_POS},
+         {_NUM.format(x='"count"')} AS k, {_NUM.format(x='"min"')} AS a, {_NUM.format(x='"max"')} AS c, {_M} AS b,
+         {_NUM.format(x="variance")} AS s FROM aq_archive)
+SELECT day AS "date", country, name AS city, kind AS specie, k AS "count", a AS "min", c AS "max", b AS median,
+       s AS variance, sources
+FROM (SELECT *, count(*) OVER (PARTITION BY day, country, name, kind) AS sources,
+             row_number() OVER (PARTITION BY day, country, name, kind
+                                ORDER BY k DESC, "offset" DESC, "partition", "topic") AS place
+      FROM n WHERE day IS NOT NULL AND k >= 1 AND k = floor(k) AND a <= b AND b <= c AND s >= 0)
+WHERE place = 1
+"""

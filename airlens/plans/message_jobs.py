@@ -65,6 +65,11 @@ def live_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.daily_summary(messages.live_readings(*_inputs(spark, data_dir)))
 
 
+def live_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's PM2.5 forecast for the hour after its latest live reading."""
+    return live.forecast_next_hour(messages.live_readings(*_inputs(spark, data_dir)))
+
+
 def live_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily PM2.5 medians against the archived history of the same city and day."""
     daily = live.daily_summary(messages.live_readings(*_inputs(spark, data_dir)))

@@ -8,8 +8,12 @@ directory, and returns what the sink holds afterwards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airlens.session import fresh_dir
+from airlens.operators import messages, model, summaries
+from airlens.operators.live import utc_day
+from airlens.session import fresh_dir, stored
+from airlens.sinks import snapshots
 from airlens.sources.tables import ARCHIVE, FEED_RESPONSES, MESSAGES, SCHEMAS, read_table, stream_table
 from airlens.streaming import jobs
 
@@ -69,3 +73,54 @@ def archive_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                path, fresh_dir(spark, "archive-rejects"),
                                fresh_dir(spark, "archive-checkpoint"), available_now=True))
     return jobs.read_archive(spark, path).select(*jobs.ARCHIVE_COLUMNS)
+
+
+def archive_snapshots(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The archive after loading the history topic month by month: a row for each snapshot.
+
+    Months go by the messages' UTC timestamps, earliest first, and each is loaded once. All
+    snapshots stay readable; the unhealthy days are counted on each after the last load.
+    """
+    path = path or fresh_dir(spark, "airquality")
+    if snapshots.last_number(spark, path) is None:
+        jobs.create_archive(read_table(spark, data_dir, ARCHIVE), path)
+    records = messages.history_records(read_table(spark, data_dir, MESSAGES), read_table(spark, data_dir, SCHEMAS))
+    month = utc_day(F.col("timestamp")).cast("string").substr(1, 7)
+    records = stored(records.select(month.alias("month"), *messages.POSITION, *messages.HISTORY_FIELDS), "history-records")
+    for x in records.select("month").distinct().orderBy("month").collect():
+        jobs.upsert_batch(records.where(F.col("month") == x.month).drop("month"), path, load=x.month)
+    counts = []
+    for number in range(snapshots.last_number(spark, path) + 1):
+        rows = jobs.read_archive(spark, path, number).agg(
+            F.count("*").alias("rows"), F.count_if(F.coalesce(summaries.is_in_band(), F.lit(False))).alias("unhealthy")).first()
+        before = counts[-1][2] if counts else 0
+        counts.append((number, snapshots.snapshot(spark, path, number).label, rows["rows"], rows["rows"] - before, rows["unhealthy"]))
+    return spark.createDataFrame(counts, "snapshot int, month string, rows bigint, added bigint, unhealthy bigint")
+
+
+def message_recover(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """History messages rejected only for an unknown schema id, read with the schema that fits.
+
+    They are upserted into the archive at ``path`` at their own positions; by default that is a
+    new one made from the archive table.
+    """
+    path = path or fresh_dir(spark, "airquality")
+    if snapshots.last_number(spark, path) is None:
+        jobs.create_archive(read_table(spark, data_dir, ARCHIVE), path)
+    found = stored(messages.recovered(read_table(spark, data_dir, MESSAGES), read_table(spark, data_dir, SCHEMAS)), "recovered")
+    jobs.upsert_batch(found.drop("version"), path)
+    return found
+
+
+def summary_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated median of each PM2.5 summary that newly arrives on the history topic.
+
+    The daily-median model is fitted on the archive and saved once; the stream only loads it.
+    """
+    archive, model_path = read_table(spark, data_dir, ARCHIVE), fresh_dir(spark, "median-model")
+    model.fit_pipeline(archive).save(model_path)
+    table = fresh_dir(spark, "scores")
+    _run(jobs.score_summaries(stream_table(spark, data_dir, MESSAGES), read_table(spark, data_dir, SCHEMAS), archive, model_path,
+                              table, fresh_dir(spark, "scores-checkpoint"), available_now=True))
+    return jobs.read_batches(spark, table, "topic string, partition int, offset bigint, date string, country string, "
+                             "city string, specie string, median string, prediction double")

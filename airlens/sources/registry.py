@@ -67,6 +67,19 @@ def layouts(schemas: DataFrame, subject: str, skip_unsupported: bool = False) ->
     return out
 
 
+def versions(schemas: DataFrame, subject: str) -> list[tuple[int, Layout]]:
+    """(version, layout) of every version of a subject that the flat-record reader supports,
+    latest first."""
+    rows = schemas.where(F.col("subject") == subject).orderBy(F.col("version").desc()).select("version", "schema").collect()
+    found = []
+    for version, text in rows:
+        try:
+            found.append((version, layout_from_schema(text)))
+        except ValueError:
+            continue
+    return found
+
+
 def layout_of(schemas: DataFrame, subject: str, version: int | None = None) -> tuple[int, Layout]:
     """(schema id, layout) of a subject's given version, or of its latest version."""
     sid = schema_ids(schemas, subject, version)

@@ -7,8 +7,9 @@ batch into a folder of its own with overwrite, named by the query and the batch
 a batch replayed after a failure replaces its own output instead of appending it twice,
 and another query on the same table adds to it.
 
-Positions landed twice are dropped with streaming de-duplication on the message
-position; its state holds one key per position kept.
+Positions landed twice count once. Alerts and scores keep the offsets seen as intervals
+(``positions``); the hourly windows keep a key for each position. The archive is a table of
+snapshots (``sinks.snapshots``), which a batch changes in one step.
 """
 
 from __future__ import annotations
@@ -17,21 +18,27 @@ import os
 import time
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from airlens.operators import alerts, feed, history_csv, live, messages, summaries
+from airlens.operators import alerts, feed, history_csv, live, messages, model, summaries
 from airlens.operators.messages import HISTORY_FIELDS, HISTORY_TOPIC, POSITION
+from airlens.sinks import snapshots
+from airlens.streaming.positions import first_deliveries
 
 BATCH_DIR = "batch_id"
 
 
 def _batch_path(root: str, batch: DataFrame, batch_id: int) -> str:
     """The folder of a micro-batch. A query keeps its id when it restarts on its checkpoint."""
-    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return os.path.join(root, f"{BATCH_DIR}={query}-{batch_id}")
+    return os.path.join(root, f"{BATCH_DIR}={_query_id(batch)}-{batch_id}")
+
+
+def _query_id(batch: DataFrame) -> str:
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def _missing(error: AnalysisException) -> bool:
@@ -72,8 +79,9 @@ def alert_stream(messages_stream: DataFrame, schemas: DataFrame) -> DataFrame:
     """Unhealthy PM2.5 days of the history topic as JSON alerts, one per position."""
     hist = messages_stream.where(F.col("topic") == HISTORY_TOPIC).drop("key")
     decoded = messages.decode(hist, messages.topic_layouts(schemas, [HISTORY_TOPIC]), HISTORY_FIELDS)
-    kept = summaries.in_band(decoded.where(F.col("reason").isNull()))
-    return alerts.as_json(kept.dropDuplicates(POSITION), keep=POSITION)
+    unhealthy = F.col("reason").isNull() & summaries.is_in_band()
+    return first_deliveries(alerts.as_json(decoded.withColumn("unhealthy", unhealthy), keep=[*POSITION, "unhealthy"]),
+                            F.col("unhealthy")).drop("unhealthy")
 
 
 def deliver_alerts(messages_stream: DataFrame, schemas: DataFrame, table: str, checkpoint: str,
@@ -112,6 +120,31 @@ def republish_alerts(messages_stream: DataFrame, schemas: DataFrame, checkpoint:
     return _start(writer, checkpoint, available_now, trigger)
 
 
+def score_summaries(messages_stream: DataFrame, schemas: DataFrame, archive: DataFrame, model_path: str, table: str,
+                    checkpoint: str, available_now: bool = False, trigger: str | None = None) -> StreamingQuery:
+    """Estimate the median of each PM2.5 summary that newly arrives on the history topic.
+
+    The saved model is loaded when the stream starts and never fitted again. Positions that the
+    archive holds are left out; each batch looks only for its own among them.
+    """
+    fitted = PipelineModel.load(model_path)
+    hist = messages_stream.where(F.col("topic") == HISTORY_TOPIC).drop("key")
+    decoded = messages.decode(hist, messages.topic_layouts(schemas, [HISTORY_TOPIC]), summaries.SUMMARY_FIELDS)
+    arrived = first_deliveries(decoded.select(*POSITION, "reason", *summaries.SUMMARY_FIELDS),
+                               F.col("reason").isNull() & (F.col("specie") == "pm25")).drop("reason")
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            held = archive.select(*POSITION).join(batch.select(*POSITION), POSITION, "left_semi")
+            (model.score_records(fitted, batch.join(held, POSITION, "left_anti"))
+             .write.mode("overwrite").parquet(_batch_path(table, batch, batch_id)))
+        finally:
+            batch.unpersist()
+
+    return _start(arrived.writeStream.foreachBatch(score), checkpoint, available_now, trigger)
+
+
 # ---------------------------------------------------------------- live topic
 
 
@@ -119,7 +152,7 @@ def live_alerts(messages_stream: DataFrame, schemas: DataFrame, path: str, check
                 available_now: bool = False, trigger: str | None = None) -> StreamingQuery:
     """Unhealthy live PM2.5 readings, one row per position, to a Parquet sink."""
     readings = messages.live_readings(messages_stream, schemas, dedup=False)
-    out = live.in_band(readings).dropDuplicates(POSITION)
+    out = first_deliveries(live.pm25_readings(readings), live.is_in_band())
     return _start(out.writeStream.format("parquet").option("path", path), checkpoint,
                   available_now, trigger)
 
@@ -255,15 +288,16 @@ def _with_block(df: DataFrame) -> DataFrame:
 
 
 def create_archive(prior: DataFrame, path: str) -> None:
-    """Write an existing archive table into the upsert layout: Parquet partitioned by
-    topic, topic partition and offset block. ``prior`` has one row per position."""
-    (_with_block(prior).repartition(*ARCHIVE_PARTITIONS)
-     .write.mode("errorifexists").partitionBy(*ARCHIVE_PARTITIONS).parquet(path))
+    """Write an existing archive table as the first snapshot of a new one, partitioned by topic,
+    topic partition and offset block. ``prior`` has one row per position."""
+    if snapshots.last_number(prior.sparkSession, path) is not None:
+        raise FileExistsError(f"there is an archive at {path}")
+    upsert_batch(prior, path)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive as a table, with columns added by later record versions merged in."""
-    return spark.read.option("mergeSchema", "true").parquet(path).drop("block")
+def read_archive(spark: SparkSession, path: str, number: int | None = None) -> DataFrame:
+    """The archive as of a snapshot, by default the latest, with all columns it has by then."""
+    return snapshots.read(spark, path, number).drop("block")
 
 
 def _pending(path: str) -> str:
@@ -322,13 +356,15 @@ def upsert_rows(spark: SparkSession, batch: DataFrame, path: str, keys: list[str
     kept.unionByName(batch, allowMissingColumns=True).write.parquet(written)
     finish_upserts(spark, path, partitions)
     folder = spark._jvm.org.apache.hadoop.fs.Path(written)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.delete(folder, True)
+    files.delete(spark._jvm.org.apache.hadoop.fs.Path(f"{written}.done"), False)
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
+def upsert_batch(batch: DataFrame, path: str, load: str | None = None, number: int = 0) -> int:
     """Upsert decoded records into the archive on (topic, partition, offset), rewriting
-    only the offset blocks the batch touches (see ``upsert_rows``)."""
-    upsert_rows(spark, _with_block(batch), path, POSITION, ARCHIVE_PARTITIONS)
+    only the offset blocks the batch touches (see ``snapshots.upsert``)."""
+    return snapshots.upsert(_with_block(batch), path, POSITION, ARCHIVE_PARTITIONS, load, number)
 
 
 def archive_messages(messages_stream: DataFrame, schemas: DataFrame, path: str, rejects_path: str,
@@ -347,11 +383,11 @@ def archive_messages(messages_stream: DataFrame, schemas: DataFrame, path: str,
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            spark = batch.sparkSession
             (batch.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason")
              .write.mode("overwrite").parquet(_batch_path(rejects_path, batch, batch_id)))
-            good = messages.dedup_positions(batch.where(F.col("reason").isNull()).select(*POSITION, *fields))
-            upsert_batch(spark, good, path)
+            good = messages.dedup_positions(batch.where(F.col("reason").isNull()).select(*POSITION, *fields)).persist()
+            upsert_batch(good, path, _query_id(batch), batch_id)
+            good.unpersist()
         finally:
             batch.unpersist()
 

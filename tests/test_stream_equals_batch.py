@@ -26,7 +26,7 @@ def test_alert_stream(spark, data_dir):
 
 def test_live_streams(spark, data_dir):
     readings = messages.live_readings(*_inputs(spark, data_dir))
-    _same(stream_jobs.live_pm25_alert_stream(spark, data_dir), live.in_band(readings))
+    _same(stream_jobs.live_pm25_alert_stream(spark, data_dir), live.pm25_readings(readings).where(live.is_in_band()))
     windows = live.hourly_windows(readings)
     _same(stream_jobs.live_hourly_pm25_windows(spark, data_dir).select(*windows.columns), windows)
 
