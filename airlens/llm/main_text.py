@@ -10,7 +10,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,23 +20,44 @@ from airlens.llm.tables import table
 
 #: Elements whose content is never text of the page.
 RAW = "script style template noscript textarea select svg math iframe object canvas audio video head".split()
-#: Elements of the page around an article, and the words that name such elements in class, id or role.
+#: Elements of the page around an article.
 FRAME = "nav header footer aside form button dialog menu".split()
-FRAME_WORDS = set("""ad ads advert adverts advertisement advertising adsbygoogle banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer form menu modal nav navbar navigation newsletter notice
-    notification popup promo promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar widget widgets""".split())
+#: Words that name such elements in class, id or role.
+FRAME_WORDS = set("""ad ads advert adverts advertisement advertising adsbygoogle breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies disqus footer nav navbar newsletter notice notification popup promo promoted
+    replies share sharing sidebar signup social sponsor sponsored subscribe""".split())
+#: Words that name them too, but also parts of texts: these count only where most words are links.
+LINK_WORDS = set("banner form menu modal navigation related search toolbar widget widgets".split())
+#: Words that say nothing of an element's content. A name made of these and the words above names
+#: boilerplate; one with any other word, such as share-price, only makes it likelier.
+PLAIN_WORDS = set("""area articles bar block bottom box button buttons column container content group holder icon icons inner item items
+    left links list main middle outer panel post posts right section site slot top unit wrap wrapper""".split())
 #: Elements within a line; all others begin a new block.
-INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span
+INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span
     strike strong sub sup time tt u var wbr""".split())
+BLOCK = set("""address article aside blockquote body button caption center col colgroup dd details dialog dir div dl dt embed fieldset
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html input legend li link main menu meta nav ol optgroup option p
+    pre search section summary table tbody td tfoot th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
 
+#: End tags that may be left out: what a start tag ends, and the elements beyond which it doesn't.
+_TABLE = {"table"}
+ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+        "td": ({"td", "th"}, _TABLE), "th": ({"td", "th"}, _TABLE), "tr": ({"tr"}, _TABLE),
+        **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot"}, _TABLE)),
+        "option": ({"option"}, {"datalist"}), "optgroup": ({"optgroup"}, {"datalist"})}
+#: Blocks that end a paragraph, unless it lies outside one of the others.
+ENDS_PARAGRAPH = BLOCK - set("body button caption col colgroup dd dt embed html input legend li link meta optgroup option tbody td tfoot th thead tr".split())
+PARAGRAPH = ({"p"}, {"button", "caption", "td", "th", "table"})
+
 #: Share of a page's words outside boilerplate under which its text is looked for within.
 HARDLY_ANY = 0.1
-#: Score of a word; of a tag before any page was counted, and the least a tag can get.
-WORD, UNKNOWN, LOWEST = 1.0, -1.0, -20.0
+#: Score of a word, and of one in an element whose name makes boilerplate likelier; of a tag before
+#: any page was counted, and the least a tag can get.
+WORD, DOUBTFUL, UNKNOWN, LOWEST = 1.0, 0.5, -1.0, -20.0
 
+_COUNTED = (INLINE | BLOCK | VOID) - ARTICLE
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">]++)*+)>""", re.S)
 _NAMES = re.compile(r"""(?:\s|["'])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -62,21 +83,57 @@ class Piece:
 
 class Element:
     """``frame`` is the innermost element around it, or itself, that is named as boilerplate.
-    ``marked``: an article within such an element begins here or further out."""
+    ``marked``: an article within such an element begins here or further out. ``words`` and
+    ``links`` count what a frame holds, if only its links can confirm it."""
 
-    __slots__ = ("name", "parent", "listed", "framed", "article", "frame", "marked")
+    __slots__ = ("name", "parent", "listed", "framed", "article", "frame", "marked", "doubtful", "linked", "unsure", "words", "links")
 
     def __init__(self, name: str, attributes: str, parent: Element | None) -> None:
         self.name, self.parent = name, parent
         self.article = name in ARTICLE or parent is not None and parent.article
-        named = {w.lower() for m in _NAMES.finditer(attributes) for w in _PARTS.findall(m[1] or m[2] or m[3] or "")}
+        names = [{w.lower() for w in _PARTS.findall(x)} for m in _NAMES.finditer(attributes) for x in (m[1] or m[2] or m[3] or "").split()]
+        hints = [x for x in names if x & (FRAME_WORDS | LINK_WORDS)]
+        whole = [x for x in hints if x <= FRAME_WORDS | LINK_WORDS | PLAIN_WORDS]
+        named = set().union(*whole)
         # An article's own header holds its title.
         frame = name in FRAME and not (name == "header" and self.article)
-        self.listed = name not in ARTICLE and name != "body" and (frame or bool(named & FRAME_WORDS))
+        self.listed = name not in ARTICLE and name != "body" and (frame or bool(named))
+        self.unsure = self.listed and not frame and not named & FRAME_WORDS
+        self.doubtful = len(hints) > len(whole) or parent is not None and parent.doubtful
+        self.linked = name in ("a", "button") or parent is not None and parent.linked
+        self.words = self.links = 0
         self.framed = parent is not None and parent.framed or self.listed
         self.frame = self if self.listed else parent and parent.frame
         # Comments and teasers are often articles too, but named as what they are.
-        self.marked = self.framed and not self.listed and (parent.marked or name in ARTICLE and not named & FRAME_WORDS)
+        self.marked = self.framed and not self.listed and (parent.marked or name in ARTICLE and not named)
+
+
+def _frame_again(pieces: list[Piece], changed: Iterable[Element]) -> None:
+    """Finds anew what lies in boilerplate, after some elements turned out to be none."""
+    for x in changed:
+        x.listed = False
+    for piece in pieces:
+        # An element's own tag comes before all that is in it.
+        x = piece.parent
+        x.framed = x.listed or x.parent is not None and x.parent.framed
+        x.frame = x if x.listed else x.parent and x.parent.frame
+
+
+def release_texts(pieces: list[Piece]) -> None:
+    """Elements whose name may be one of a text count as boilerplate only if they hold more links
+    than other words."""
+    unsure = {}
+    for piece in pieces:
+        x = piece.parent
+        while piece.n_words and x:
+            if x.unsure:
+                unsure[x] = None
+                x.words += piece.n_words
+                x.links += piece.n_words * piece.parent.linked
+            x = x.parent
+    texts = [x for x in unsure if 2 * x.links <= x.words]
+    if texts:
+        _frame_again(pieces, texts)
 
 
 def release_wrappers(pieces: list[Piece]) -> None:
@@ -106,24 +163,34 @@ def release_wrappers(pieces: list[Piece]) -> None:
             if 2 * held[x] > total:
                 wrappers.append(x)
                 outside += own[x]
-    if not wrappers:
-        return
+    around = []
     for x in wrappers:
         while x:
-            x.listed, x = False, x.parent
-    for piece in pieces:
-        # An element's own tag comes before all that is in it.
-        x = piece.parent
-        x.framed = x.listed or x.parent is not None and x.parent.framed
+            around.append(x)
+            x = x.parent
+    if around:
+        _frame_again(pieces, around)
 
 
 def read_pieces(page: str) -> list[Piece]:
     """Tags and texts in page order, with the boilerplate around them known."""
     pieces = list(_pieces(page))
+    release_texts(pieces)
     release_wrappers(pieces)
     return pieces
 
 
+def _end_implied(open_: list[Element], name: str) -> None:
+    """Ends the elements whose end tags a start tag makes needless."""
+    for rule in (ENDS.get(name), PARAGRAPH if name in ENDS_PARAGRAPH else None):
+        for at in range(len(open_) - 1, 0, -1) if rule else ():
+            if open_[at].name in rule[0]:
+                del open_[at:]
+            elif open_[at].name not in rule[1]:
+                continue
+            break
+
+
 def _pieces(page: str) -> Iterator[Piece]:
     """Tags and texts in page order. An element ends with its parent at the latest."""
     open_, at, n = [Element("", "", None)], 0, len(page)
@@ -148,9 +215,12 @@ def _pieces(page: str) -> Iterator[Piece]:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else n if name != "head" else at
             continue
+        _end_implied(open_, name)
         element = Element(name, found[3], open_[-1])
         yield Piece(name, "", element)
-        if name not in VOID and not found[3].endswith("/"):
+        if name == "br":
+            yield Piece("", " ", open_[-1])
+        if name not in VOID:
             open_.append(element)
 
 
@@ -160,19 +230,17 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for page in batch.column("html").to_pylist():
             if page and re.search("<(?:article|main)[ >]", page, re.I):
-                counts.update((x.tag, x.article and not x.framed) for x in read_pieces(page) if x.tag not in ARTICLE)
+                counts.update((x.tag, x.article and not x.framed) for x in read_pieces(page) if x.tag in _COUNTED)
     yield pa.RecordBatch.from_pylist([{"tag": tag, "inside": inside, "n": n} for (tag, inside), n in counts.items()],
                                      pa.schema([("tag", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())]))
 
 
 def tag_weights(pages: DataFrame) -> dict[str, float]:
-    """The weight of each tag, from the pages that mark their article: how much rarer it is in
-    articles, as a logarithm. Tags that are more frequent there weigh nothing. The 500 most
-    frequent names get a weight; others count as unknown."""
+    """The weight of each of HTML's tags, from the pages that mark their article: how much rarer
+    it is in articles, as a logarithm. Tags that are more frequent there weigh nothing."""
     counts = (pages.select("html").mapInArrow(_counts, "tag string, inside boolean, n long").groupBy("tag")
-              .agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "tag").limit(500).collect())
-    return {x["tag"]: max(LOWEST, min(0.0, 4 * math.log((x["inside"] + 1) / (x["n"] - x["inside"] + 1)))) for x in counts if x["tag"]}
+              .agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")).collect())
+    return {x["tag"]: max(LOWEST, min(0.0, 4 * math.log((x["inside"] + 1) / (x["n"] - x["inside"] + 1)))) for x in counts}
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
@@ -185,7 +253,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             # Within a marked article, tags tell nothing.
             total += 0.0 if piece.article else weights.get(piece.tag, 0.0 if piece.tag in INLINE else UNKNOWN)
         elif not (piece.framed and piece.article):
-            total += piece.n_words * (-WORD if piece.framed else WORD)
+            total += piece.n_words * (-WORD if piece.framed else DOUBTFUL if piece.parent.doubtful else WORD)
         if total < 0:
             total, start = 0.0, at + 1
         elif total > best:

@@ -236,6 +236,27 @@ def test_boilerplate_alone_is_no_main_text():
     assert main_text.main_text(f"<div><p>One page of many words in a row.</p></div>{teasers}", {}) == "One page of many words in a row."
 
 
+@pytest.mark.parametrize("part, text", [
+    ("<section id='related-work'><p>What others found before.</p></section>", "What others found before."),
+    ("<p class='share-price'>It rose by five.</p>", "It rose by five."), ("<h2 class='menu-title'>Starters</h2>", "Starters"),
+    ("<div class=menu><p>Soup of the day with bread</p></div>", "Soup of the day with bread"), ("<div class=menu><a href=/>Home</a> <a href=/b>Blog</a></div>", ""),
+    ("<ul><li>One<li class=share>Share this<li>Two<li>Three</ul>", "One\nTwo\nThree"), ("<p class=ad>Buy now<p>And on it goes.", "And on it goes."),
+    ("<p><b class=ad>Buy</b> no<br>line<br/>end</p>", "no line end"), ("<dl><dt class=promo>Now<dd>Less<dt>Term<dd>Sense</dl>", "Less\nTerm\nSense"),
+    ("<table><tr><td class=ad>Buy<td>1<tr><td>2<table><tr><td>3</table><td>4</table>", "1\n2\n3\n4"),
+    ("<div class='cookie-notice top'>We use cookies</div><div class='share-buttons'>Tell friends</div>", ""), ("<div id=comments><p>I like it</p></div>", "")])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_parts_of_a_text_and_what_is_none(part, text, element):
+    before, after = "The first of many words in this text. " * 3, "The last of many words in this text. " * 3
+    page = f"<nav><a href=/>Home</a></nav><{element}><p>{before}</p>{part}<p>{after}</{element}><footer>Imprint</footer>"
+    assert main_text.main_text(page, {}) == "\n".join(x for x in (before.strip(), text, after.strip()) if x)
+
+
+def test_cells_of_a_plain_table():
+    text = "A page tells many things in its own words. " * 3
+    page = f"<div><p>{text}</p><table class=form-table><tr><td>Height</td><td>4 m</td></tr></table><p>{text}</p></div>"
+    assert main_text.main_text(page, {}) == f"{text.strip()}\nHeight\n4 m\n{text.strip()}"
+
+
 def test_warc_round_trip(spark):
     pages = [(1, "http://a/ü", "x" * 700_000), (2, None, None), (3, "u\n", ""), (4, "u", "é"), (5, "u", "é"), (None, "u", "é"), (5, "u", "é")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
