@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once; a longer document is handled alone.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C1F
 _UNSIGNED = np.uint64
