@@ -127,12 +127,14 @@ def to_messages(summaries: DataFrame, schemas: DataFrame, topic: str = "airq.his
 def with_file_names(text: DataFrame, base: str | None = None) -> DataFrame:
     """``(file_name, block, line)`` rows of a text scan.
 
-    ``block`` is the byte offset of the file split that read the line; ``file_name`` is
-    the file's path relative to ``base`` (its full path when ``base`` is None).
+    ``block`` is the path and byte offset of the file split that read the line; ``file_name``
+    is the file's path relative to ``base`` (its full path when ``base`` is None). Files that
+    ``sinks.tables.write_files`` wrote keep the name in a column of their own.
     """
-    files = text.select(F.col("_metadata.file_path").alias("path"),
-                        F.col("_metadata.file_block_start").alias("block"),
-                        F.col("value").alias("line"))
+    block = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start")).alias("block")
+    if "file_name" in text.columns:
+        return text.select("file_name", block, F.col("value").alias("line"))
+    files = text.select(F.col("_metadata.file_path").alias("path"), block, F.col("value").alias("line"))
     name = F.col("path")
     if base:
         marker = os.path.abspath(base).rstrip("/") + "/"
@@ -158,13 +160,16 @@ def number_lines(lines: DataFrame) -> DataFrame:
     position within its split plus the line counts of the file's earlier splits: a
     prefix sum over the (few) splits of each file. No file is ever gathered into one
     task or one row, however large it is.
+
+    The lines are stored with their positions first: Spark cuts files by the cores it has at
+    that moment, so a second read after a lost executor could cut them otherwise.
     """
-    rows = lines.withColumn("_rid", F.monotonically_increasing_id())
+    rows = stored(lines.withColumn("_rid", F.monotonically_increasing_id()), "csv-lines")
     splits = rows.groupBy("file_name", "block").agg(F.min("_rid").alias("_first"),
                                                     F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("file_name", "block", "_first",
+    offsets = splits.select("block", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return rows.join(offsets, ["file_name", "block"]).select(
+    return rows.join(offsets, "block").select(
         "file_name", (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int").alias("line_no"),
         "line")

@@ -14,7 +14,8 @@ from airlens.operators import messages, model, summaries
 from airlens.operators.live import utc_day
 from airlens.session import fresh_dir, stored
 from airlens.sinks import snapshots
-from airlens.sources.tables import ARCHIVE, FEED_RESPONSES, MESSAGES, SCHEMAS, read_table, stream_table
+from airlens.sinks.tables import write_files
+from airlens.sources.tables import ARCHIVE, FEED_RESPONSES, HISTORY_CSV, MESSAGES, SCHEMAS, read_table, stream_table
 from airlens.streaming import jobs
 
 
@@ -65,6 +66,17 @@ def live_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                              "city string, pm25 string, h string, t string, w string")
 
 
+def history_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summaries of history CSV files as they land in a folder, bound by each file's header."""
+    landing, rows = fresh_dir(spark, "csv-landing"), fresh_dir(spark, "csv-rows")
+    write_files(read_table(spark, data_dir, HISTORY_CSV), landing)
+    _run(jobs.ingest_csv(jobs.written_files(spark, landing), rows, fresh_dir(spark, "csv-rejects"),
+                         fresh_dir(spark, "csv-checkpoint"), available_now=True))
+    return jobs.read_batches(spark, rows, "file_name string, line_no int, date string, country string, "
+                             "city string, specie string, count string, min string, max string, "
+                             "median string, variance string")
+
+
 def archive_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after loading the history topic into it, upserting on position."""
     path = fresh_dir(spark, "airquality")

@@ -255,6 +255,15 @@ def csv_files(spark: SparkSession, folder: str, base: str | None = None,
     return history_csv.with_file_names(reader.load(folder), base)
 
 
+def written_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the lines of the files that ``sinks.tables.write_files`` wrote, as ``csv_files`` does.
+
+    A file may have several parts, so a micro-batch takes all that have landed.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n").schema("value string, file_name string")
+    return history_csv.with_file_names(reader.load(folder))
+
+
 def ingest_csv(lines_stream: DataFrame, rows_path: str, rejects_path: str, checkpoint: str,
                available_now: bool = False, trigger: str | None = None) -> StreamingQuery:
     """Bind each landed file's lines by its own header; write rows and rejects per batch.

@@ -1,5 +1,8 @@
+from pyspark.sql import functions as F
+
 from airlens.operators import history_csv
 from airlens.functions.avro import decode_frame, layout_from_schema
+from airlens.sinks.tables import write_files
 
 HEADER = "Date,Country,City,Specie,count,min,max,median,variance"
 SCHEMA_V1 = ('{"type":"record","name":"daily_summary","fields":[' + ",".join(
@@ -65,3 +68,35 @@ def test_folder_of_files_equals_landed_lines(spark, tmp_path):
         got, want = job(from_files), job(from_table)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert history_csv.normalize(from_files).count() == 2
+
+
+def test_written_files_keep_every_line_in_order(spark, tmp_path):
+    """One long file is written by several tasks; names and lines have odd characters."""
+    odd = [("a/b=c %1.csv", 1, "x\r"), ("a/b=c %1.csv", 2, ""), ("a/b=c %1.csv", 3, None), ("2020", 1, " y "), (None, 1, "z"), ("2020", 2, "")]
+    long = spark.range(1, 20001).select(F.lit("long.csv").alias("file_name"), F.col("id").cast("int").alias("line_no"),
+                                        F.concat(F.lit("line "), "id").alias("line"))
+    lines = long.orderBy(F.hash("line")).unionByName(spark.createDataFrame(odd, "file_name string, line_no int, line string"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_files(lines, str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "out" / "file_name=long.csv").glob("part-*"))) > 1
+    text = spark.read.option("lineSep", "\n").schema("value string, file_name string").text(str(tmp_path / "out"))
+    got = history_csv.number_lines(history_csv.with_file_names(text))
+    expected = lines.select("file_name", "line_no", F.coalesce("line", F.lit("")).alias("line"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_line_numbers_hold_when_cores_change(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for n in range(6):
+        (tmp_path / "in" / f"{n}.csv").write_text("\n".join(f"{n} {i}" for i in range(1, 3000)), encoding="utf-8")
+    lines = history_csv.file_lines(spark, str(tmp_path / "in"), base=str(tmp_path / "in"))
+    before = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    try:
+        wrong = lines.where(F.col("line") != F.concat_ws(" ", F.substring("file_name", 1, 1), "line_no"))
+        assert lines.count() == 6 * 2999 and wrong.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism") if before is None else spark.conf.set("spark.sql.leafNodeDefaultParallelism", before)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from airlens.operators import alerts, feed, live, messages, summaries
-from airlens.plans import stream_jobs
+from airlens.plans import csv_jobs, stream_jobs
 from airlens.sources.tables import ARCHIVE, FEED_RESPONSES, MESSAGES, SCHEMAS, read_table
 
 
@@ -37,6 +37,11 @@ def test_feed_stream(spark, data_dir):
     _same(streamed.select(*batch.columns), batch)
 
 
+def test_history_csv_stream(spark, data_dir):
+    batch = csv_jobs.history_csv_normalize(spark, data_dir)
+    _same(stream_jobs.history_csv_stream(spark, data_dir).select(*batch.columns), batch)
+
+
 def test_archive_upsert(spark, data_dir):
     prior = read_table(spark, data_dir, ARCHIVE)
     decoded = messages.history_records(*_inputs(spark, data_dir)).drop("timestamp", "schema_id")
