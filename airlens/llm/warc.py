@@ -1,8 +1,8 @@
 """Web archives as a table of record chunks.
 
-A row holds a piece of a WARC record; the pieces in order make a valid archive. No step
-holds a second copy of a large payload: writers cut it into chunks, and readers take one
-chunk after another and carry the digest along."""
+A row holds a WARC record or, of one with a large payload, a piece; the rows in order make a
+valid archive. No step holds a second copy of a large payload: writers cut it into chunks,
+and readers take one chunk after another and carry the digest along."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm.tables import ROW, numbered, table
+from airlens.llm.tables import ROW, numbered, table, union
 from airlens.session import stored
 
 #: Payload bytes in a row, and about how many go to Spark at once.
@@ -24,7 +24,7 @@ CHUNK, BATCH = 1 << 18, 1 << 22
 #: Records with equal payloads of so many bytes or more refer to one of them.
 REVISIT_BYTES = 0
 _ID = "<urn:page:{}>"
-_CHUNK = pa.schema([("record", pa.int64()), ("chunk", pa.int32()), ("data", pa.binary())])
+_CHUNK = pa.schema([("record", pa.int64()), ("chunk", pa.int32()), ("last", pa.bool_()), ("data", pa.binary())])
 _PAGE = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                    ("record_type", pa.string()), ("refers_to", pa.int64())])
 
@@ -52,8 +52,8 @@ def _header(row: dict, date: str) -> bytes:
 
 
 def write_archive(pages: DataFrame, date: dt.datetime, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """``(record, chunk, data)``: a record for each row of ``pages (page_id, url, html)``,
-    stored in the shared folder.
+    """``(record, chunk, last, data)``: a record for each row of ``pages (page_id, url, html)``,
+    stored in the shared folder. One with a payload of up to ``CHUNK`` bytes is a single row.
 
     Of equal payloads, that of the largest page_id is written, of repeated ids the last row's;
     the other records refer to it. A null page counts as empty."""
@@ -74,30 +74,31 @@ def write_archive(pages: DataFrame, date: dt.datetime, revisit_bytes: int = REVI
                 payload = payloads[at].as_buffer() if row["refers"] is None and payloads[at].is_valid else None
                 payload = memoryview(payload or b"")
                 parts = [_header(row, stamp), *(payload[i : i + CHUNK] for i in range(0, len(payload), CHUNK)), b"\r\n\r\n"]
+                if len(payload) <= CHUNK:
+                    parts = [b"".join(parts)]
                 for chunk, data in enumerate(parts):
-                    ready.append({"record": row[ROW], "chunk": chunk, "data": bytes(data)})
+                    ready.append({"record": row[ROW], "chunk": chunk, "last": chunk == len(parts) - 1, "data": bytes(data)})
                     held += len(data)
                     if held >= BATCH:
                         yield pa.RecordBatch.from_pylist(ready, _CHUNK)
                         ready, held = [], 0
         yield pa.RecordBatch.from_pylist(ready, _CHUNK)
 
-    return stored(pages.join(facts, ROW).mapInArrow(write, "record long, chunk int, data binary"), "warc")
+    return stored(pages.join(facts, ROW).mapInArrow(write, "record long, chunk int, last boolean, data binary"), "warc")
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     fields, digest, left, out = {}, hashlib.sha1(), 0, []
     for batch in batches:
-        for chunk, data in zip(batch.column("chunk").to_pylist(), batch.column("data"), strict=True):
-            data = data.as_buffer()
+        for chunk, last, data in zip(batch.column("chunk").to_pylist(), batch.column("last").to_pylist(), batch.column("data"), strict=True):
+            data = memoryview(data.as_buffer())
             if chunk == 0:
-                lines = bytes(data).decode().split("\r\n")
-                fields = dict(x.split(": ", 1) for x in lines[1:] if x)
-                digest, left = hashlib.sha1(), int(fields["Content-Length"])
-                continue
-            if left:
-                digest.update(data)
-                left -= len(data)
+                header, _, rest = bytes(data).partition(b"\r\n\r\n")
+                fields = dict(x.split(": ", 1) for x in header.decode().split("\r\n")[1:])
+                digest, left, data = hashlib.sha1(), int(fields["Content-Length"]), memoryview(rest)
+            digest.update(data[:left])
+            left -= min(left, len(data))
+            if not last:
                 continue
             found, response = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "response"
             if response and base64.b32encode(digest.digest()).decode() != found:
@@ -111,9 +112,12 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_archive(chunks: DataFrame) -> DataFrame:
     """The records of an archive: ``page_id, payload_bytes, payload_digest, record_type,
-    refers_to``. Every payload is read again and held against its digest."""
-    return (chunks.repartition("record").sortWithinPartitions("record", "chunk").mapInArrow(
-        _read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))
+    refers_to``. Every payload is read again and held against its digest. Only records of
+    several rows are shuffled, to bring their pieces together."""
+    single = F.col("last") & (F.col("chunk") == 0)
+    pieces = chunks.where(~single).repartition("record").sortWithinPartitions("record", "chunk")
+    return union([x.mapInArrow(_read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+                  for x in (chunks.where(single), pieces)])
 
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
