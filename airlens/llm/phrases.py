@@ -106,12 +106,11 @@ def _places(index: Index, words: np.ndarray, language: str) -> np.ndarray:
 
 
 def _possible(index: Index, language: str, tables: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The phrases of each length, from two words, that may be frequent: all their parts lie in
-    frequent places, and so do they where there is a table of their length."""
-    intervals = phrase_intervals(index.before)
-    next(intervals)
-    for size, (words, counts) in enumerate(intervals, 2):
-        for length, bits in enumerate(tables[: size - 1], 2):
+    """The phrases of each length that may be frequent: all their parts lie in frequent places,
+    and so do they where there is a table of their length. Every index gives the same answer for
+    a phrase, so the counts of all indexes add up to its whole count."""
+    for size, (words, counts) in enumerate(phrase_intervals(index.before), 1):
+        for length, bits in enumerate(tables[:size], 1):
             for k in range(size - length + 1):
                 places = _places(index, words[:, k : k + length], language)
                 kept = (bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
@@ -177,7 +176,7 @@ def _hits(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray]) -> Iterat
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A bit for each place of a row: whether its pairs occur often enough together. The rows
+    """A bit for each place of a row: whether its phrases occur often enough together. The rows
     come sorted."""
     row, total = None, np.zeros(ROW_PLACES, np.int64)
     packed = lambda: pa.RecordBatch.from_pydict({"row": pa.array([row], pa.int32()), "bits": [np.packbits(total >= LEAST).tobytes()]})
@@ -193,10 +192,10 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_places(indexes: DataFrame) -> list[np.ndarray]:
-    """For phrases of two words, then three and so on, the bits of all places: 8 MB for each
-    length, however large the corpus is."""
+    """For single words, then phrases of two words and so on, the bits of all places: 8 MB for
+    each length, however large the corpus is."""
     tables: list[np.ndarray] = []
-    for _ in range(2, WORDS + 1):
+    for _ in range(WORDS):
         known = indexes.sparkSession.sparkContext.broadcast(tables)
         rows = (indexes.mapInArrow(lambda x, known=known: _hits(x, known.value), "row int, at binary, counts binary")
                 .repartition("row").sortWithinPartitions("row").mapInArrow(_frequent, "row int, bits binary").collect())
@@ -208,16 +207,12 @@ def frequent_places(indexes: DataFrame) -> list[np.ndarray]:
 
 
 def _spelled(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray], groups: int) -> Iterator[pa.RecordBatch]:
-    """The phrases of each index that may be frequent, and their words, by groups. An empty phrase
-    stands for all words."""
+    """The words and phrases of each index that may be frequent, by groups. An empty phrase stands
+    for all words."""
     for language, index in _read(batches):
-        single, counts = next(phrase_intervals(index.before))
-        longer, used = list(_possible(index, language, tables)), np.zeros(len(index.words) + 1, bool)
-        for words, _ in longer:
-            used[words.ravel()] = True
-        kept = used[single[:, 0]]
-        yield pa.RecordBatch.from_pydict({"lang": [language], "group": pa.array([groups], pa.int32()), "phrases": [b"\n"], "counts": [counts.sum().tobytes()]})
-        for words, counts in [(single[kept], counts[kept]), *longer]:
+        total = np.int64(np.count_nonzero(index.before))
+        yield pa.RecordBatch.from_pydict({"lang": [language], "group": pa.array([groups], pa.int32()), "phrases": [b"\n"], "counts": [total.tobytes()]})
+        for words, counts in _possible(index, language, tables):
             if not len(words):
                 continue
             group = _places(index, words, language) % groups
@@ -250,7 +245,7 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def phrase_counts(docs: DataFrame) -> DataFrame:
     """``(lang, phrase, words, count)``: how often every phrase of up to ``WORDS`` words occurs
     in ``docs (text, lang, ...)``, if it does ``LEAST`` times. An empty phrase has the number of
-    all words; single words are left out if no longer phrase may have them.
+    all words.
 
     Phrases travel in groups, packed, and there are more groups the more shards there are, so
     that none outgrows a task."""

@@ -67,5 +67,14 @@ def test_phrases(spark, texts, most):
     assert found == {k: v for k, v in expected.items() if v} and len(found) == 4
 
 
+def test_words_count_where_their_phrases_are_missing(spark):
+    """The texts, made up for the test, have several indexes, and only one has the frequent phrase."""
+    texts = ["new york city. " * 12, *(f"york {i}a. {i}b new. city" for i in range(20))]
+    docs = spark.createDataFrame([(x, "en", "p", 2, 3) for x in texts], KIND).repartitionByRange(4, "text")
+    found = phrases.phrases(docs).orderBy("rank").collect()
+    assert [(x["rank"], x.phrase, x.a, x.l, x.r, x.n, x.score) for x in found] == listed(texts, 2000)
+    assert [(x.phrase, x.l, x.r) for x in found] == [("new york city", 32, 12)]
+
+
 def test_no_documents(spark):
     assert phrases.phrases(spark.createDataFrame([], KIND)).count() == 0
