@@ -186,7 +186,7 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if row is not None:
                     yield packed()
                 row, total = new, np.zeros(ROW_PLACES, np.int64)
-            total += np.bincount(np.frombuffer(at.as_buffer(), np.uint16), np.frombuffer(counts.as_buffer(), np.uint8), ROW_PLACES).astype(np.int64)
+            np.add.at(total, np.frombuffer(at.as_buffer(), np.uint16), np.frombuffer(counts.as_buffer(), np.uint8))
     if row is not None:
         yield packed()
 

@@ -76,5 +76,12 @@ def test_words_count_where_their_phrases_are_missing(spark):
     assert [(x.phrase, x.l, x.r) for x in found] == [("new york city", 32, 12)]
 
 
+def test_every_index_counts_a_word(spark):
+    """Texts made up for the test: "york" is in a frequent phrase in the first part only."""
+    texts = ["new york. " * 10, *(f"york {i}a" for i in range(30))]
+    docs = spark.createDataFrame([(x, "en", "p", 2, 3) for x in texts], KIND).repartitionByRange(4, "text")
+    assert {x.phrase: x["count"] for x in phrases.phrase_counts(docs).collect()} == {"": 80, "new": 10, "york": 40, "new york": 10}
+
+
 def test_no_documents(spark):
     assert phrases.phrases(spark.createDataFrame([], KIND)).count() == 0
