@@ -371,8 +371,8 @@ def upsert_rows(spark: SparkSession, batch: DataFrame, path: str, keys: list[str
 
 
 def upsert_batch(batch: DataFrame, path: str, load: str | None = None, number: int = 0) -> int:
-    """Upsert decoded records into the archive on (topic, partition, offset), rewriting
-    only the offset blocks the batch touches (see ``snapshots.upsert``)."""
+    """Upsert decoded records into the archive on (topic, partition, offset), as a layer over
+    the offset blocks the batch touches (see ``snapshots.upsert``)."""
     return snapshots.upsert(_with_block(batch), path, POSITION, ARCHIVE_PARTITIONS, load, number)
 
 

@@ -31,6 +31,23 @@ def test_upserts_and_earlier_snapshots(spark, tmp_path):
     assert {x.id: x.day for x in latest.collect()}[1] == "a/b ="
 
 
+def test_a_load_writes_only_its_own_rows(spark, tmp_path):
+    """Until a partition has as many layers as it may; every snapshot gives its rows all the same."""
+    path, expected = str(tmp_path / "table"), {i: "old" for i in range(100)}
+    put = lambda data: snapshots.upsert(spark.createDataFrame([("a", 1, i, x) for i, x in data.items()], KIND), path, ["id"], ["day", "part"])
+    states = [expected]
+    put(expected)
+    for n in range(1, snapshots.LAYERS + 2):
+        load = {n: f"new {n}", n + 1: f"new {n}", 100 + n: "added"}
+        number = put(load)
+        loads = snapshots.snapshot(spark, path, number).parts["day=a/part=1"]
+        states.append(states[-1] | load)
+        written = spark.read.parquet(f"{path}/{snapshots.LOAD}={loads[-1]}").count()
+        assert written == (len(states[-1]) if n == snapshots.LAYERS else len(load)) and len(loads) <= snapshots.LAYERS
+    for number, state in enumerate(states):
+        assert rows(snapshots.read(spark, path, number)) == sorted(state.items())
+
+
 def test_readers_see_nothing_of_a_load_that_stops(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "table")
     put = lambda data: snapshots.upsert(spark.createDataFrame(data, KIND), path, ["id"], ["day", "part"], "load", len(data))
